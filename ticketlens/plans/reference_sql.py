@@ -66,9 +66,16 @@ kpis AS (
 )"""
 
 
-def with_clean(select: str) -> str:
-    """A full query over the cleaned views ``clean``, ``entries`` and ``kpis``."""
-    return f"WITH {CLEAN_TICKETS_CTE}\n{select}"
+def with_clean(select: str, *ctes: str) -> str:
+    """A full query over the cleaned views ``clean``, ``entries`` and
+    ``kpis``, plus any further ``name AS (...)`` definitions."""
+    more = "".join(f",\n{c}" for c in ctes)
+    return f"WITH {CLEAN_TICKETS_CTE}{more}\n{select}"
+
+
+def roster_key_sql(expr: str) -> str:
+    """The roster name key: trimmed, inner spaces single, lower-cased."""
+    return f"lower(regexp_replace(trim({expr}), ' +', ' ', 'g'))"
 
 
 CLEAN_COLUMN_LIST = (
