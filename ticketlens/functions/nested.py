@@ -21,7 +21,7 @@ def _first_positive_of_struct(names: list[str]):
 def _first_positive_of_map(m: Column) -> Column:
     positive = F.map_filter(m, lambda k, v: v > 0)
     key = F.array_min(F.map_keys(positive))
-    return F.when(key.isNotNull(), F.create_map(key, positive.getItem(key)))
+    return F.when(key.isNotNull(), F.create_map(key, F.try_element_at(positive, key)))
 
 
 def lines_to_maps(c: Column | str, data_type: DataType) -> Column:

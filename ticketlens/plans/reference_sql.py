@@ -82,3 +82,68 @@ CLEAN_COLUMN_LIST = (
     "jira_ticket_id, date, completed, num_slack_messages, num_hours, engineer, "
     "ticket_description, KPIs, lines_per_repo"
 )
+
+
+# --- the landed feed ----------------------------------------------------------
+
+# True when the payload is valid JSON whose top level is an object.
+FEED_GOOD = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+
+
+def _feed_scalar(field: str) -> str:
+    path = f"'$.{field}'"
+    return (
+        f"CASE json_type(payload, {path}) WHEN 'VARCHAR' THEN json_extract_string(payload, {path}) "
+        f"WHEN 'NULL' THEN NULL ELSE json_extract(payload, {path})::VARCHAR END"
+    )
+
+
+_KPI_SHAPE = '[{"initiative": "VARCHAR", "new_revenue": "DOUBLE"}]'
+_LINES_SHAPE = '["MAP(VARCHAR, BIGINT)"]'
+
+# Raw ticket fields parsed from an object payload, as columns named like the
+# tickets table.
+FEED_FIELDS = ",\n    ".join(
+    [f"{_feed_scalar(c)} AS {c}" for c in ("jira_ticket_id", "date", "completed", "num_slack_messages", "num_hours", "engineer", "ticket_description")]
+    + [
+        f"json_transform(json_extract(payload, '$.KPIs'), '{_KPI_SHAPE}') AS KPIs",
+        f"json_transform(json_extract(payload, '$.lines_per_repo'), '{_LINES_SHAPE}') AS lines_per_repo",
+    ]
+)
+
+# Map elements keep their smallest key with a value above 0.
+_POSITIVE = "list_sort(list_filter(map_entries(m), lambda e: e.value > 0))"
+CLEAN_MAP_LINES = f"""CASE WHEN len(lines_per_repo) > 0 THEN
+      list_filter(list_transform(lines_per_repo, lambda m:
+        CASE WHEN len({_POSITIVE}) > 0 THEN map_from_entries([{_POSITIVE}[1]]) END), lambda m: m IS NOT NULL)
+    END"""
+
+# Distinct object lines of the feed, cleaned, as CTEs feed_lines and
+# feed_clean (file_name, line_no and the nine clean columns).
+FEED_CLEAN_CTE = f"""feed_lines AS (
+  SELECT file_name, line_no, min(arrived_at) AS first_arrived_at, min(payload) AS payload
+  FROM ticket_feed WHERE {FEED_GOOD} GROUP BY file_name, line_no
+),
+feed_raw AS (
+  SELECT file_name, line_no, first_arrived_at,
+    {FEED_FIELDS}
+  FROM feed_lines
+),
+feed_clean AS (
+  SELECT file_name, line_no, first_arrived_at,
+    {CLEAN_ID.format(c='jira_ticket_id')} AS jira_ticket_id,
+    {CLEAN_DATE} AS date,
+    {CLEAN_FLAG} AS completed,
+    {CLEAN_ID.format(c='num_slack_messages')} AS num_slack_messages,
+    {CLEAN_HOURS} AS num_hours,
+    {CLEAN_NAME} AS engineer,
+    ticket_description,
+    KPIs,
+    {CLEAN_MAP_LINES} AS lines_per_repo
+  FROM feed_raw
+)"""
+
+
+def with_feed(select: str) -> str:
+    """A full query over the CTEs ``feed_lines``, ``feed_raw`` and ``feed_clean``."""
+    return f"WITH {FEED_CLEAN_CTE}\n{select}"
