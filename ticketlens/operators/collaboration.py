@@ -10,14 +10,13 @@ from ticketlens.sources.sinks import shared_dir
 
 def team_sets(clean: DataFrame) -> DataFrame:
     """Distinct sorted engineer sets of tickets, with how many tickets have
-    each set. (id, engineer) pairs are made distinct first, so a set holds
-    names, never rows, and tickets sharing a team collapse to one row."""
-    pairs = (
+    each set. ``collect_set`` de-duplicates names on the map side, so a set
+    holds names, never rows, and tickets sharing a team collapse to one row."""
+    per_ticket = (
         clean.where(F.col("jira_ticket_id").isNotNull() & F.col("engineer").isNotNull())
-        .select("jira_ticket_id", "engineer")
-        .distinct()
+        .groupBy("jira_ticket_id")
+        .agg(F.array_sort(F.collect_set("engineer")).alias("team"))
     )
-    per_ticket = pairs.groupBy("jira_ticket_id").agg(F.array_sort(F.collect_list("engineer")).alias("team"))
     return per_ticket.groupBy("team").agg(F.count(F.lit(1)).alias("tickets"))
 
 

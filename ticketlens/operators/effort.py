@@ -165,15 +165,12 @@ def engineer_work_streaks(clean: DataFrame) -> DataFrame:
 
 def multi_engineer_tickets(clean: DataFrame) -> DataFrame:
     """Ids worked on by at least two distinct engineers, with the sorted
-    names. Pairs are made distinct first, so a list holds names, not rows."""
-    pairs = (
-        clean.where(F.col("jira_ticket_id").isNotNull() & F.col("engineer").isNotNull())
-        .select("jira_ticket_id", "engineer")
-        .distinct()
-    )
+    names. ``collect_set`` de-duplicates on the map side, so one shuffle by
+    id carries distinct names, never rows."""
     return (
-        pairs.groupBy("jira_ticket_id")
-        .agg(F.sort_array(F.collect_list("engineer")).alias("engineers"))
+        clean.where(F.col("jira_ticket_id").isNotNull() & F.col("engineer").isNotNull())
+        .groupBy("jira_ticket_id")
+        .agg(F.array_sort(F.collect_set("engineer")).alias("engineers"))
         .withColumn("engineer_count", F.size("engineers"))
         .where(F.col("engineer_count") >= 2)
         .select("jira_ticket_id", "engineer_count", "engineers")
@@ -216,15 +213,12 @@ def hours_outliers(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def ticket_date_conflicts(clean: DataFrame) -> DataFrame:
-    """Ids whose rows carry at least two distinct dates."""
-    pairs = (
-        clean.where(F.col("jira_ticket_id").isNotNull() & F.col("date").isNotNull())
-        .select("jira_ticket_id", "date")
-        .distinct()
-    )
+    """Ids whose rows carry at least two distinct dates (one shuffle by id;
+    dates are de-duplicated on the map side)."""
     return (
-        pairs.groupBy("jira_ticket_id")
-        .agg(F.sort_array(F.collect_list("date")).alias("dates"))
+        clean.where(F.col("jira_ticket_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("jira_ticket_id")
+        .agg(F.array_sort(F.collect_set("date")).alias("dates"))
         .where(F.size("dates") >= 2)
         .select(
             "jira_ticket_id",

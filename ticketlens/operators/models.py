@@ -135,7 +135,7 @@ def fit_hours_model(clean: DataFrame, first_year: int = 2022, last_year: int = 2
             stages=[
                 VectorAssembler(inputCols=HOURS_FEATURES, outputCol="features"),
                 GBTRegressor(
-                    featuresCol="features", labelCol="num_hours", lossType="absolute", maxIter=15, maxDepth=4, seed=7
+                    featuresCol="features", labelCol="num_hours", lossType="absolute", maxIter=10, maxDepth=4, seed=7
                 ),
             ]
         )
@@ -182,7 +182,7 @@ def fit_completion_classifier(train: DataFrame) -> PipelineModel:
         stages=[
             VectorAssembler(inputCols=COMPLETION_FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
         ]
     )
     return pipeline.fit(labelled)
