@@ -138,9 +138,10 @@ def test_month_partitions_rewrite_only_present_months(spark, sf0001):
 def test_feed_append_is_idempotent(spark, sf001):
     table = output_path(spark, "feed_append_test")
     rows = feed_ops.feed_to_clean_tickets(read_table(spark, sf001, "ticket_feed"))
-    added = feed.append_new_lines(spark, rows, table)
+    feed.append_new_lines(spark, rows, table)
+    added = spark.read.parquet(table).count()
     assert added == rows.count() > 0
-    assert feed.append_new_lines(spark, rows, table) == 0
+    feed.append_new_lines(spark, rows, table)
     assert spark.read.parquet(table).count() == added
 
 

@@ -23,19 +23,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def append_new_lines(spark: SparkSession, rows: DataFrame, table_path: str) -> int:
+def append_new_lines(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
     """Append ``rows`` to the Parquet table at ``table_path``, skipping file
     lines (file_name, line_no) the table already holds, so a rerun on the
-    same input adds nothing. Returns the number of rows appended."""
+    same input adds nothing. The anti-join reads only the key columns."""
     if _exists(spark, table_path):
         known = spark.read.parquet(table_path).select(*_LINE_KEY)
         rows = rows.join(known, _LINE_KEY, "left_anti")
-    # Materialise once so that the count and the write see the same rows.
-    fresh = rows.checkpoint()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(table_path)
-    return n
+    rows.write.mode("append").parquet(table_path)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -72,8 +67,8 @@ def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_REDELIVERIES_SQL = (
-    "SELECT file_name, line_no, count(*)::BIGINT AS deliveries, min(arrived_at) AS first_arrived_at, "
-    "max(arrived_at) AS last_arrived_at FROM ticket_feed GROUP BY 1, 2 HAVING count(*) >= 2"
+    "SELECT file_name, line_no, count(*)::BIGINT AS deliveries, timezone('UTC', min(arrived_at)) AS first_arrived_at, "
+    "timezone('UTC', max(arrived_at)) AS last_arrived_at FROM ticket_feed GROUP BY 1, 2 HAVING count(*) >= 2"
 )
 
 
@@ -119,7 +114,7 @@ __all__ = [
 # --- reference SQL --------------------------------------------------------------
 
 PARSE_TICKET_FEED_SQL = (
-    "SELECT file_name, line_no, arrived_at, "
+    "SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, "
     + ", ".join(f"CASE WHEN good THEN {expr} END AS {name}" for expr, name in (f.rsplit(" AS ", 1) for f in FEED_FIELDS.split(",\n    ")))
     + ", CASE WHEN NOT good THEN payload END AS corrupt_record FROM ("
     f"SELECT file_name, line_no, arrived_at, payload, {FEED_GOOD} AS good FROM ticket_feed)"
@@ -131,12 +126,12 @@ FEED_TO_CLEAN_TICKETS_SQL = with_feed(
 )
 
 FEED_QUARANTINE_SQL = (
-    "SELECT file_name, line_no, min(arrived_at) AS first_arrived_at, count(*)::BIGINT AS deliveries, "
+    "SELECT file_name, line_no, timezone('UTC', min(arrived_at)) AS first_arrived_at, count(*)::BIGINT AS deliveries, "
     f"min(payload) AS payload FROM ticket_feed WHERE NOT ({FEED_GOOD}) GROUP BY file_name, line_no"
 )
 
 FEED_LATE_LINES_SQL = with_feed(
-    "SELECT file_name, line_no, date, first_arrived_at, "
+    "SELECT file_name, line_no, date, timezone('UTC', first_arrived_at) AS first_arrived_at, "
     "(floor(epoch(first_arrived_at) / 86400) - datediff('day', DATE '1970-01-01', date))::INTEGER AS delay_days "
     "FROM feed_clean WHERE date IS NOT NULL "
     "AND epoch(first_arrived_at) > datediff('day', DATE '1970-01-01', date) * 86400 + 7 * 86400"
@@ -144,7 +139,7 @@ FEED_LATE_LINES_SQL = with_feed(
 
 _EXPECTED = "[" + ", ".join(f"'{c}'" for c in feed_ops.EXPECTED_FIELDS) + "]"
 FEED_SCHEMA_DRIFT_SQL = with_feed(
-    "SELECT field, kind, count(*)::BIGINT AS lines, min(first_arrived_at) AS first_arrived_at FROM ("
+    "SELECT field, kind, count(*)::BIGINT AS lines, timezone('UTC', min(first_arrived_at)) AS first_arrived_at FROM ("
     f"SELECT first_arrived_at, unnest(list_filter(list_distinct(json_keys(payload)), lambda k: NOT list_contains({_EXPECTED}, k))) AS field, "
     "'unknown' AS kind FROM feed_lines UNION ALL "
     f"SELECT first_arrived_at, unnest(list_filter({_EXPECTED}, lambda k: NOT list_contains(json_keys(payload), k))) AS field, "

@@ -43,10 +43,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     """Write ``df`` partitioned by ``column``, replacing only the partitions
     present in ``df`` and leaving all others as they are."""
-    # No repartition by the partition column: that would put a whole month in
-    # one task. Each task writes its own file per partition value instead.
+    # The rebalance hint clusters rows by the partition column but lets
+    # adaptive execution split a large value over several tasks and merge
+    # small ones, so no month lands in one task and few small files appear.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
