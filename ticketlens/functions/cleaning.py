@@ -53,12 +53,16 @@ def clean_date(c: Column | str) -> Column:
 
 def clean_int(c: Column | str) -> Column:
     """32-bit integer from text: integers as they are, decimals truncated
-    toward zero, everything else (exponents, junk, out of range) NULL."""
+    toward zero, everything else (exponents, junk, out of range) NULL.
+
+    Plain integer text takes the fast path of a lenient cast (which, with
+    or without ANSI mode, either gives the integer or, for decimals, its
+    truncation or NULL); only text it rejects goes through the patterns.
+    """
     c = _text(c)
     whole = F.regexp_extract(c, _WHOLE_NUMBER, 1)
-    return F.when(whole != "", whole.try_cast("int")).when(
-        c.rlike(_FRACTION_ONLY), F.lit(0)
-    )
+    by_pattern = F.when(whole != "", whole.try_cast("int")).when(c.rlike(_FRACTION_ONLY), F.lit(0))
+    return F.coalesce(c.try_cast("int"), by_pattern)
 
 
 def clean_hours(c: Column | str) -> Column:

@@ -60,7 +60,7 @@ def engineer_monthly_effort(clean: DataFrame) -> DataFrame:
     )
 
 
-def _row_lines() -> F.Column:
+def row_lines() -> F.Column:
     entries = entries_of("lines_per_repo")
     return F.when(
         F.size(entries) > 0,
@@ -68,7 +68,7 @@ def _row_lines() -> F.Column:
     )
 
 
-def _row_revenue() -> F.Column:
+def row_revenue() -> F.Column:
     known = F.filter("KPIs", lambda k: k.getField("new_revenue").isNotNull())
     return F.when(
         F.size(known) > 0,
@@ -89,8 +89,8 @@ def engineer_summary(clean: DataFrame) -> DataFrame:
             F.count_if(F.col("completed")).alias("completed_rows"),
             F.sum("num_hours").alias("total_hours"),
             F.max("num_slack_messages").alias("max_messages"),
-            F.sum(_row_lines()).alias("total_lines"),
-            F.sum(_row_revenue()).alias("total_revenue"),
+            F.sum(row_lines()).alias("total_lines"),
+            F.sum(row_revenue()).alias("total_revenue"),
         )
     )
 

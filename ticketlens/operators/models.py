@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.operators.effort import _row_lines, _row_revenue
+from ticketlens.operators.effort import row_lines, row_revenue
 
 
 def row_features(clean: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def row_features(clean: DataFrame) -> DataFrame:
             "f_messages": F.coalesce(messages, F.lit(0.0)),
             "f_messages_missing": messages.isNull().cast("double"),
             "f_completed": F.coalesce(F.col("completed").cast("double"), F.lit(0.5)),
-            "f_lines": F.coalesce(_row_lines().cast("double"), F.lit(0.0)),
+            "f_lines": F.coalesce(row_lines().cast("double"), F.lit(0.0)),
             "f_entries": F.coalesce(F.size("lines_per_repo"), F.lit(0)).cast("double"),
-            "f_revenue": F.coalesce(_row_revenue(), F.lit(0.0)),
+            "f_revenue": F.coalesce(row_revenue(), F.lit(0.0)),
             "f_kpis": F.greatest(F.coalesce(F.size("KPIs"), F.lit(0)), F.lit(0)).cast("double"),
             "f_description": F.coalesce(F.length("ticket_description"), F.lit(0)).cast("double"),
             "f_month": F.coalesce(F.month("date"), F.lit(0)).cast("double"),

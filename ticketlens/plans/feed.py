@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,19 +17,19 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticket_feed")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _read_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_path).select(*_LINE_KEY)
+    except AnalysisException:
+        return None
 
 
 def append_new_lines(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
     """Append ``rows`` to the Parquet table at ``table_path``, skipping file
     lines (file_name, line_no) the table already holds, so a rerun on the
     same input adds nothing. The anti-join reads only the key columns."""
-    if _exists(spark, table_path):
-        known = spark.read.parquet(table_path).select(*_LINE_KEY)
+    known = _read_keys(spark, table_path)
+    if known is not None:
         rows = rows.join(known, _LINE_KEY, "left_anti")
     rows.write.mode("append").parquet(table_path)
 
