@@ -74,8 +74,10 @@ WRITE_CLEAN_TICKETS_BY_MONTH_SQL = with_clean(
 
 def ticket_questions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, clean, then answer the six fixed questions in one run: one row
-    per question, the answer rows as JSON text."""
-    clean = _clean(spark, tables_dir)
+    per question, the answer rows as JSON text. The clean table is written
+    once and every question reads only its own columns from it."""
+    path = write_table(_clean(spark, tables_dir), output_path(spark, "report_clean_tickets"))
+    clean = spark.read.parquet(path)
     answers = {
         "longest_description": questions.longest_description(clean),
         "repo_with_most_lines": questions.repo_with_most_lines(clean),
