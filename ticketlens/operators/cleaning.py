@@ -19,6 +19,7 @@ from ticketlens.functions import (
     clean_hours,
     clean_int,
     clean_name,
+    entries_of,
     lines_to_maps,
     narrow_kpis,
     narrow_lines,
@@ -81,11 +82,22 @@ def conform_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.select(*(list(columns) if columns else CLEAN_COLUMNS))
 
 
+def sorted_entries(lists: Column) -> Column:
+    """Concatenate a list of entry lists and order the entries by repository
+    then lines, as one-entry maps; maps cannot be sorted directly, so they
+    are sorted as (key, value) structs and turned back."""
+    entries = F.array_sort(
+        F.transform(entries_of(F.flatten(lists)), lambda e: F.struct(e.getField("repo").alias("key"), e.getField("lines").alias("value")))
+    )
+    return F.transform(entries, lambda e: F.map_from_entries(F.array(e)))
+
+
 def merge_entries_by_key(
     clean: DataFrame, key: str = "jira_ticket_id", lines: str = "lines_per_repo"
 ) -> DataFrame:
     """One row per key (NULL being one key) among rows that had any raw
-    repository element, holding the concatenation of all their entries.
+    repository element, holding the concatenation of all their entries,
+    ordered by repository then lines.
 
     ``collect_list`` aggregates partially on the map side, so the shuffle
     carries one partial list per key and input partition.
@@ -93,7 +105,7 @@ def merge_entries_by_key(
     return (
         clean.where(F.col(lines).isNotNull())
         .groupBy(key)
-        .agg(F.flatten(F.collect_list(lines)).alias(lines))
+        .agg(sorted_entries(F.collect_list(lines)).alias(lines))
     )
 
 
@@ -113,7 +125,7 @@ def merge_lines_by_key(
         lines,
         F.when(
             F.count(lines).over(by_key) > 0,
-            F.flatten(F.collect_list(lines).over(by_key)),
+            sorted_entries(F.collect_list(lines).over(by_key)),
         ),
     )
     unkeyed = clean.where(F.col(key).isNull()).withColumn(

@@ -59,6 +59,32 @@ def clean_tickets_documented_schema(spark: SparkSession, tables_dir: str) -> Dat
     return cleaning.clean_tickets(read_tickets(spark, tables_dir), narrow_types=True)
 
 
+_MERGED_LIST = (
+    "list_transform(list_sort(list_transform(flatten(list(lines_per_repo)), "
+    "lambda m: struct_pack(key := map_keys(m)[1], value := map_values(m)[1]))), lambda e: map_from_entries([e]))"
+)
+_MERGED_CTE = (
+    f"merged AS (SELECT jira_ticket_id, {_MERGED_LIST} AS lines_per_repo FROM clean "
+    "WHERE lines_per_repo IS NOT NULL GROUP BY jira_ticket_id)"
+)
+CLEAN_TICKETS_MERGED_SQL = with_clean(
+    "SELECT c.jira_ticket_id, c.date, c.completed, c.num_slack_messages, c.num_hours, c.engineer, "
+    "c.ticket_description, c.KPIs, CASE WHEN c.jira_ticket_id IS NOT NULL THEN m.lines_per_repo END AS lines_per_repo "
+    "FROM clean c LEFT JOIN merged m ON m.jira_ticket_id = c.jira_ticket_id "
+    "UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, lines_per_repo FROM merged "
+    "WHERE jira_ticket_id IS NULL",
+    _MERGED_CTE,
+)
+
+CLEAN_TICKETS_DOCUMENTED_SCHEMA_SQL = with_clean(
+    "SELECT jira_ticket_id, date, completed, num_slack_messages, num_hours, engineer, ticket_description, "
+    "list_transform(KPIs, lambda k: struct_pack(initiative := k.initiative, new_revenue := k.new_revenue::FLOAT)) AS KPIs, "
+    "list_transform(lines_per_repo, lambda m: map_from_entries(list_transform(map_entries(m), lambda e: "
+    "struct_pack(key := e.key, value := CASE WHEN e.value BETWEEN -2147483648 AND 2147483647 THEN e.value::INTEGER END)))) "
+    "AS lines_per_repo FROM clean"
+)
+
+
 def write_clean_tickets_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean table partitioned by work month (yyyy-MM, NULL dates
     in their own partition) and return it read back."""
@@ -193,6 +219,12 @@ def merge_entries_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.merge_entries_by_key(_clean(spark, tables_dir))
 
 
+MERGE_ENTRIES_BY_KEY_SQL = with_clean(
+    f"SELECT jira_ticket_id, {_MERGED_LIST} AS lines_per_repo FROM clean "
+    "WHERE lines_per_repo IS NOT NULL GROUP BY jira_ticket_id"
+)
+
+
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table projected to engineer, jira_ticket_id, num_hours."""
     return cleaning.conform_columns(_clean(spark, tables_dir), ["engineer", "jira_ticket_id", "num_hours"])
