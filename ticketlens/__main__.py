@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit -m ticketlens <job> <tables_dir> <output_path> [--format parquet]
+    spark-submit --py-files ticketlens.zip ticketlens/__main__.py <job> <tables_dir> <output_path> [--format parquet]
+    python -m ticketlens <job> <tables_dir> <output_path> [--format parquet]
     python -m ticketlens --list
 
 ``<job>`` is the name of a function in ``ticketlens.plans`` (for example
