@@ -48,7 +48,7 @@ def engineer_collaboration_components(clean: DataFrame) -> DataFrame:
     distinct engineer sets (hyperedges), so no pair of engineers is ever
     materialised. Each round gives a set the smallest label among its
     members and an engineer the smallest label among its sets; it stops when
-    no label changes (the driver only sees that count). Lineage is cut with
+    no label changes (the Spark driver only sees that count). Lineage is cut with
     ``checkpoint()`` into ``spark.checkpoint.dir`` each round.
     """
     shared_dir(clean.sparkSession)

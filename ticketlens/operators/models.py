@@ -123,7 +123,7 @@ def fit_hours_model(clean: DataFrame, first_year: int = 2022, last_year: int = 2
     The trees minimise absolute error. They are refitted on all training
     rows and kept only if, trained on all but the last training year and
     checked on it, they beat the engineer median; otherwise the model
-    predicts the engineer median. The driver
+    predicts the engineer median. The Spark driver
     receives only the two validation errors and the overall median.
     """
     train = clean.where(_year_between(first_year, last_year) & F.col("num_hours").isNotNull())

@@ -26,7 +26,7 @@ from ticketlens.plans.reference_sql import (
 )
 from ticketlens.sources import output_path, read_tickets, write_partitioned, write_table
 
-# The reference window for the mean-hours question: June 2023, inclusive.
+# The window of the mean-hours question: June 2023, inclusive.
 JUNE_2023 = ("2023-06-01", "2023-06-30")
 
 
