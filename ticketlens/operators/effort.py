@@ -227,3 +227,27 @@ def ticket_date_conflicts(clean: DataFrame) -> DataFrame:
             "dates",
         )
     )
+
+
+def ticket_flag_conflicts(clean: DataFrame) -> DataFrame:
+    """Ids whose rows disagree on the done flag: counts of completed and
+    not-completed rows (NULL flags are not counted)."""
+    return (
+        clean.where(F.col("jira_ticket_id").isNotNull() & F.col("completed").isNotNull())
+        .groupBy("jira_ticket_id")
+        .agg(
+            F.count_if(F.col("completed")).alias("completed_rows"),
+            F.count_if(~F.col("completed")).alias("open_rows"),
+        )
+        .where((F.col("completed_rows") > 0) & (F.col("open_rows") > 0))
+    )
+
+
+def overtime_days(clean: DataFrame, limit: float = 12.0) -> DataFrame:
+    """(engineer, day) pairs whose logged hours exceed ``limit``."""
+    return (
+        clean.where(F.col("engineer").isNotNull() & F.col("date").isNotNull() & F.col("num_hours").isNotNull())
+        .groupBy("engineer", "date")
+        .agg(F.sum("num_hours").alias("total_hours"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("total_hours") > limit)
+    )

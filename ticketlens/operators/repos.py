@@ -124,3 +124,13 @@ def repo_line_entries(clean: DataFrame) -> DataFrame:
         F.col("entry.repo").alias("repo"),
         F.col("entry.lines").alias("lines"),
     )
+
+
+def repo_first_contribution(clean: DataFrame) -> DataFrame:
+    """First and last dated entry, and entry count, per (engineer, repo)."""
+    dated = clean.where(F.col("engineer").isNotNull() & F.col("date").isNotNull())
+    return (
+        repo_entries(dated, "engineer", "date")
+        .groupBy("engineer", "repo")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("entries"))
+    )

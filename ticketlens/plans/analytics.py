@@ -579,3 +579,42 @@ ENGINEER_COLLABORATION_COMPONENTS_SQL = (
         "UNION SELECT r.engineer, l.dst FROM reach r JOIN links l ON l.src = r.reached)",
     )[len("WITH "):]
 )
+
+
+# --- added checks ---------------------------------------------------------------
+
+
+def ticket_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose rows disagree on the done flag."""
+    return effort.ticket_flag_conflicts(_clean(spark, tables_dir))
+
+
+TICKET_FLAG_CONFLICTS_SQL = with_clean(
+    "SELECT jira_ticket_id, count(*) FILTER (WHERE completed)::BIGINT AS completed_rows, "
+    "count(*) FILTER (WHERE NOT completed)::BIGINT AS open_rows FROM clean "
+    "WHERE jira_ticket_id IS NOT NULL AND completed IS NOT NULL GROUP BY jira_ticket_id "
+    "HAVING count(*) FILTER (WHERE completed) > 0 AND count(*) FILTER (WHERE NOT completed) > 0"
+)
+
+
+def overtime_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engineer days with more than twelve hours logged."""
+    return effort.overtime_days(_clean(spark, tables_dir), 12.0)
+
+
+OVERTIME_DAYS_SQL = with_clean(
+    "SELECT engineer, date, sum(num_hours::DOUBLE) AS total_hours, count(*)::BIGINT AS rows FROM clean "
+    "WHERE engineer IS NOT NULL AND date IS NOT NULL AND num_hours IS NOT NULL GROUP BY 1, 2 "
+    "HAVING sum(num_hours::DOUBLE) > 12"
+)
+
+
+def repo_first_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last contribution of each engineer to each repository."""
+    return repos.repo_first_contribution(_clean(spark, tables_dir))
+
+
+REPO_FIRST_CONTRIBUTION_SQL = with_clean(
+    "SELECT engineer, repo, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS entries "
+    "FROM entries WHERE engineer IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2"
+)
