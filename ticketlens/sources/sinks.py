@@ -9,23 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for durable intermediate data, taken from
-    ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
+    """The cluster's shared folder for durable intermediate data: the
+    session's ``spark.checkpoint.dir``, else the checkpoint folder already set
+    on the SparkContext. Reliable ``checkpoint()`` calls use the same folder."""
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base and context.master.startswith("local"):
         # A single-machine session may use a folder of its own; a cluster
         # must name a shared one.
         base = tempfile.mkdtemp(prefix="ticketlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
