@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
-from ticketlens.operators.cleaning import clean_tickets
+from ticketlens.operators.cleaning import clean_tickets, merge_lines_by_key
 from ticketlens.sources import read_tickets
 
 
@@ -27,8 +27,6 @@ def test_merge_changes_nothing_for_unique_ids(spark, sf001):
         .where(F.col("n") == 1)
         .drop("n")
     )
-    from ticketlens.operators.cleaning import merge_lines_by_key
-
     merged = merge_lines_by_key(once)
 
     def sorted_lists(rows):
