@@ -135,6 +135,16 @@ def test_month_partitions_rewrite_only_present_months(spark, sf0001):
     assert after.where(F.col("month").isNull()).count() == clean.where(F.col("month").isNull()).count()
 
 
+def test_feed_job_rerun_adds_nothing(spark, sf001):
+    feed_rows = read_table(spark, sf001, "ticket_feed")
+    table, quarantine = output_path(spark, "feed_rerun_table"), output_path(spark, "feed_rerun_quarantine")
+    feed.ingest_feed(spark, feed_rows, table, quarantine)
+    counts = (spark.read.parquet(table).count(), spark.read.parquet(quarantine).count())
+    assert counts[0] > 0 and counts[1] > 0
+    feed.ingest_feed(spark, feed_rows, table, quarantine)
+    assert (spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()) == counts
+
+
 def test_feed_append_is_idempotent(spark, sf001):
     table = output_path(spark, "feed_append_test")
     rows = feed_ops.feed_to_clean_tickets(read_table(spark, sf001, "ticket_feed"))

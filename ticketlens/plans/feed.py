@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ticketlens.operators import feed as feed_ops
 from ticketlens.plans.reference_sql import FEED_FIELDS, FEED_GOOD, with_feed
-from ticketlens.sources import output_path, read_table, shared_dir
+from ticketlens.sources import output_path, read_table
 
 _LINE_KEY = feed_ops.LINE_KEY
 
@@ -36,9 +36,10 @@ def append_new_lines(spark: SparkSession, rows: DataFrame, table_path: str) -> N
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantine_path: str) -> None:
     """The whole batch feed job: quarantine bad lines, drop redeliveries,
-    clean, and append new lines to the clean ticket table."""
-    shared_dir(spark)
-    feed_ops.feed_quarantine(feed).write.mode("errorifexists").parquet(quarantine_path)
+    clean, and append new lines to the clean ticket table. Both tables take
+    a file line once, so running the job again on the same input adds
+    nothing to either."""
+    append_new_lines(spark, feed_ops.feed_quarantine(feed), quarantine_path)
     append_new_lines(spark, feed_ops.feed_to_clean_tickets(feed), table_path)
 
 
