@@ -162,3 +162,21 @@ def test_null_key_lists_split_beyond_the_bound(spark):
     assert len(split) >= 2
     entries = sorted(tuple(m.items())[0] for r in split for m in r["lines_per_repo"])
     assert entries == [("A", i + 1) for i in range(5)]
+
+
+def test_json_source_keeps_broken_lines(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ticketlens.schema import RAW_TICKET_SCHEMA
+
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    broken = '{"jira_ticket_id": "9", "date": '  # made-up truncated line
+    (folder / "mixed.jsonl").write_text(SIX_TICKETS.splitlines()[0] + "\n" + broken + "\n")
+    schema = StructType(RAW_TICKET_SCHEMA.fields + [StructField("_corrupt_record", StringType())])
+    rows = json_scan(spark, str(folder / "mixed.jsonl"), schema).collect()
+    assert len(rows) == 2
+    good, bad = sorted(rows, key=lambda r: r["_corrupt_record"] is not None)
+    assert good["jira_ticket_id"] == "1" and good["_corrupt_record"] is None
+    assert bad["jira_ticket_id"] is None and bad["_corrupt_record"] == broken
+    clean = cleaning.clean_tickets(json_scan(spark, str(folder / "mixed.jsonl"), schema))
+    assert clean.count() == 2
