@@ -1,0 +1,15 @@
+"""Intermediate tables of the corpus operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ticketlens.sources.sinks import output_path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. This cuts lineage,
+    survives the loss of executors, and tells Spark the table's size."""
+    path = output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
