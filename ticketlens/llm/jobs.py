@@ -44,14 +44,13 @@ def piece_model_path() -> str:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives
     back the text (NULL for a NULL text)."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode(docs, piece_model_path())
-    carried = encoded.select(F.struct("doc", "pieces").alias("doc"), "pieces")
-    return pieces.decode(carried, piece_model_path()).select(
-        "doc.doc.doc_id",
-        F.size("doc.pieces").cast("long").alias("n_pieces"),
-        "doc.pieces",
-        (F.col("decoded") == F.col("doc.doc.text")).alias("lossless"),
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.sha1("text").alias("text_sha1"))
+    decoded = pieces.decode(pieces.encode(docs, piece_model_path()), piece_model_path())
+    return decoded.select(
+        "doc.doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        "pieces",
+        (F.sha1("decoded") == F.col("doc.text_sha1")).alias("lossless"),
     )
 
 

@@ -22,6 +22,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ from ticketlens.llm import words as w
 #: Larger values come closer to the single best segmentation.
 SHARPNESS = 1.0
 #: Texts sampled together; distinct words are filtered once per slice.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Pieces:
@@ -270,7 +271,8 @@ def _decode(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
             empty = pa.nulls(len(part), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").slice(low, 256), pa.compute.if_else(valid, texts, empty)], names=["doc", "decoded"]
+                [batch.column("doc").slice(low, 256), part, pc.if_else(valid, texts, empty)],
+                names=["doc", "pieces", "decoded"],
             )
 
 
@@ -281,7 +283,8 @@ def _shipped(df: DataFrame, model_path: str) -> str:
 
 
 def encode(docs: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
-    """Every document as the struct ``doc`` with the ``pieces`` of its text.
+    """The ``pieces`` of every document's text, and its other columns as the
+    struct ``doc``.
 
     The pieces depend on the text and ``key`` alone. A NULL text has NULL
     pieces, an empty one none; a NULL key is a key like others, so repeated
@@ -289,7 +292,7 @@ def encode(docs: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
     breaks and characters unknown to the model are kept."""
     model = _shipped(docs, model_path)
     rows = docs.select(
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"),
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("doc"),
         F.xxhash64(docs[key]).alias("key"),
         docs["text"].cast("string").alias("text"),
     )
@@ -298,8 +301,8 @@ def encode(docs: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """The ``doc`` of each row of ``encode`` with the ``decoded`` text."""
+    """Add the ``decoded`` text to the rows of ``encode``."""
     kind = encoded.schema["doc"].dataType.simpleString()
     return encoded.select("doc", "pieces").mapInArrow(
-        partial(_decode, _shipped(encoded, model_path)), f"doc {kind}, decoded string"
+        partial(_decode, _shipped(encoded, model_path)), f"doc {kind}, pieces array<int>, decoded string"
     )
