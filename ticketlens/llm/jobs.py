@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import mixing, personal_data, pieces, quality, warc
+from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, warc
 from ticketlens.sources.sinks import output_path
 from ticketlens.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken")
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with similar sets of word 4-grams."""
+    return ngram_join.join_by_ngrams(read_table(spark, tables_dir, "documents"))
