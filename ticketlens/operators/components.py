@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.sources.sinks import output_path
-
-
-def _saved(df: DataFrame) -> DataFrame:
-    path = output_path(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ticketlens.sources.sinks import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -25,10 +19,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     tables are written to the shared folder, which cuts lineage; only their
     row counts reach the Spark driver. Links from a node to itself and NULL
     ends are ignored."""
-    edges = _saved(
+    edges = stored(
         links.where(F.col(a) != F.col(b))
         .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        .distinct()
+        .distinct(),
+        "components",
     )
     members = None
     seed = 0
@@ -36,26 +31,29 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         seed += 1
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         order = lambda c: F.struct(F.xxhash64(c, F.lit(seed)).alias("first"), F.col(c).alias("id"))
-        merged = _saved(
+        merged = stored(
             ends.groupBy("node")
             .agg(F.min(order("other")).alias("near"))
-            .select("node", F.least("near", order("node"))["id"].alias("into"))
+            .select("node", F.least("near", order("node"))["id"].alias("into")),
+            "components",
         )
         if members is None:
             members = merged.select("node", F.col("into").alias("at"))
         else:
             step = merged.select(F.col("node").alias("at"), "into")
-            members = _saved(
-                members.join(step, "at", "left").select("node", F.coalesce("into", "at").alias("at"))
+            members = stored(
+                members.join(step, "at", "left").select("node", F.coalesce("into", "at").alias("at")),
+                "components",
             )
         left = merged.select(F.col("node").alias("a"), F.col("into").alias("new_a"))
         right = merged.select(F.col("node").alias("b"), F.col("into").alias("new_b"))
-        edges = _saved(
+        edges = stored(
             edges.join(left, "a")
             .join(right, "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct()
+            .distinct(),
+            "components",
         )
-    smallest = _saved(members.groupBy("at").agg(F.min("node").alias("component")))
+    smallest = stored(members.groupBy("at").agg(F.min("node").alias("component")), "components")
     return members.join(smallest, "at").select("node", "component")

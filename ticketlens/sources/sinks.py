@@ -38,6 +38,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    This cuts lineage, survives the loss of executors and tells Spark the
+    table's size when it plans joins. The shuffle files behind the table are
+    not needed afterwards and are removed at once."""
+    spark = df.sparkSession
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    path = output_path(spark, name)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     """Write ``df`` partitioned by ``column``, replacing only the partitions
     present in ``df`` and leaving all others as they are."""
