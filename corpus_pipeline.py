@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import mixing, personal_data, pieces, quality
+from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality
 from ticketlens.llm.jobs import piece_model_path
-from ticketlens.llm.tables import saved
+from ticketlens.sources.sinks import stored
 from ticketlens.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.apply_quality_rules(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of similar ones."""
+    return ngram_join.keep_one_of_each(docs)
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put labels in place of personal data."""
     return personal_data.mask_personal_data(docs)
@@ -39,6 +44,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", drop_near_duplicates),
     ("personal data", mask_personal_data),
     ("source mix", mix_sources),
     ("token ids", encode_pieces),
@@ -49,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import saved
+from ticketlens.sources.sinks import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -63,7 +63,7 @@ def plan_mix(sized: DataFrame, share: float) -> DataFrame:
     """One row per source: size, target, full passes, and the key of the
     document where the mix ends, with the words it still gives. Documents before
     it are taken once more. ``sized`` has mix_source, mix_key and size."""
-    ranges = saved(
+    ranges = stored(
         sized.groupBy("mix_source", F.shiftright("mix_key.random", 64 - RANGE_BITS).alias("range")).agg(
             F.sum("size").alias("words")
         ),
@@ -71,7 +71,7 @@ def plan_mix(sized: DataFrame, share: float) -> DataFrame:
     )
     sizes = ranges.groupBy("mix_source").agg(F.sum("words").alias("source_size"))
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = saved(
+    targets = stored(
         _targets(sizes, share)
         .withColumn("epochs", full.cast("long"))
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -89,7 +89,7 @@ def plan_mix(sized: DataFrame, share: float) -> DataFrame:
     in_range = Window.partitionBy("mix_source").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, 0)
     crossing = (
         sized.join(
-            saved(last_range, "mix-last-range"),
+            stored(last_range, "mix-last-range"),
             same & (F.shiftright("mix_key.random", 64 - RANGE_BITS) == F.col("last")),
         )
         .withColumn("end", F.col("start") + F.sum("size").over(in_range))
@@ -99,7 +99,7 @@ def plan_mix(sized: DataFrame, share: float) -> DataFrame:
         .withColumnRenamed("of", "cut_of")
     )
     joined = targets.join(crossing, F.col("of").eqNullSafe(F.col("cut_of")), "left")
-    return saved(joined.select("of", "source_size", "target", "epochs", "cut"), "mix-plan")
+    return stored(joined.select("of", "source_size", "target", "epochs", "cut"), "mix-plan")
 
 
 def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def mix_sizes(docs: DataFrame, share: float = 1.0, key: str = "doc_id", source:
     sized = _keyed(docs.select(key, source, "text"), key, source, seed).select(
         "mix_source", "mix_key", count_words("text").alias("size")
     )
-    sized = saved(sized, "mix-sizes")
+    sized = stored(sized, "mix-sizes")
     return _copies(sized, plan_mix(sized, share)).select(
         F.col("mix_key.id").alias("id"), "size", "source_size", "target", "copies", "part"
     )
@@ -132,7 +132,7 @@ def mix_documents(docs: DataFrame, share: float = 1.0, key: str = "doc_id", sour
     columns of ``docs``. The document where a source's budget ends comes once
     more with its first words only; ``n_chars``, if there, then counts those."""
     slim = _keyed(docs.select(key, source, "text"), key, source, seed)
-    sized = saved(slim.select("mix_source", "mix_key", count_words("text").alias("size")), "mix-sizes")
+    sized = stored(slim.select("mix_source", "mix_key", count_words("text").alias("size")), "mix-sizes")
     rows = _keyed(docs.select(F.struct("*").alias("doc"), key, source), key, source, seed).select("doc", "mix_source", "mix_key")
     taken = _copies(rows, plan_mix(sized, share))
     words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
 from ticketlens.llm.exchange import bucket_count, bucket_of, pack, unpack
-from ticketlens.llm.tables import saved
+from ticketlens.sources.sinks import stored
 from ticketlens.operators.components import connected_components
 
 NGRAM = 4
@@ -216,7 +216,7 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     tile meets the tiles of its own and the neighbouring classes."""
     per_class = members.groupBy("cluster", "size_class").agg(F.count(F.lit(1)).alias("n"))
     tiles = F.ceil(F.col("n") / TILE).cast("int")
-    clusters = saved(
+    clusters = stored(
         per_class.groupBy(F.col("cluster").alias("of"))
         .agg(F.sum("n").alias("size"), F.map_from_entries(F.collect_list(F.struct("size_class", tiles))).alias("tiles"))
         .where("size > 1"),
@@ -254,11 +254,11 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     or NULL has an empty set and no links. ``key`` must be a whole number,
     unique and not NULL; other columns are ignored."""
     slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    info = saved(
+    info = stored(
         slim.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, size_class long"), "ngram-sets"
     )
     same = ["n_shingles", "set_hash"]
-    sets = saved(
+    sets = stored(
         info.where("n_shingles > 0")
         .groupBy(*same)
         .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("size_class").cast("int").alias("size_class")),
@@ -272,10 +272,10 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     members = sets.withColumnRenamed("first_id", "doc_id").join(clusters, "doc_id")
-    blocks = saved(_with_blocks(saved(members, "ngram-members")), "ngram-blocks")
+    blocks = stored(_with_blocks(stored(members, "ngram-members")), "ngram-blocks")
     member = F.struct("copies", "blocks", "doc_id").alias("member")
     tasks = blocks.count() // 500 + 1
-    compared = saved(
+    compared = stored(
         slim.join(blocks, "doc_id")
         .select(member, "text")
         .mapInArrow(_grams, f"member {blocks.select(member).schema['member'].dataType.simpleString()}, grams binary")
@@ -286,7 +286,7 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     component = connected_components(compared, "doc", "root").withColumnRenamed("node", "first_id")
     links = compared.groupBy(F.col("doc").alias("first_id")).agg(F.sum("links").alias("links"))
-    known = saved(sets.join(component, "first_id", "left").join(links, "first_id", "left"), "ngram-components")
+    known = stored(sets.join(component, "first_id", "left").join(links, "first_id", "left"), "ngram-components")
     of_set = known.select(
         *same,
         F.coalesce("component", "first_id").alias("component_id"),
@@ -303,4 +303,4 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents without those that have a similar one with a smaller
     key, directly or through others."""
     joined = join_by_ngrams(docs, key).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(saved(joined, "ngram-kept"), F.col(key) == F.col("_kept"), "left_semi")
+    return docs.join(stored(joined, "ngram-kept"), F.col(key) == F.col("_kept"), "left_semi")

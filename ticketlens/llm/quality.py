@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
-from ticketlens.llm.tables import saved
+from ticketlens.sources.sinks import stored
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -74,7 +74,7 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     Spark knows its size when it is joined."""
     rows = docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
     lines = rows.mapInArrow(_lines_of, "host string, text_hash long, lines array<long>")
-    differing = saved(lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "text-lines")
+    differing = stored(lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "text-lines")
     per_host = differing.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("n_docs"))
     per_line = (
         differing.select("host", F.explode(F.array_distinct("lines")).alias("line"))
@@ -85,7 +85,7 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     above = per_line.join(per_host, F.col("host").eqNullSafe(F.col("of"))).where(
         F.col("with_line") > MAX_LINE_SHARE * F.col("n_docs")
     )
-    return saved(above.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("common")), "common-lines")
+    return stored(above.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("common")), "common-lines")
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words"]
