@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, warc
+from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, repeats, warc
 from ticketlens.sources.sinks import output_path
 from ticketlens.sources.tables import read_table
 
@@ -84,3 +84,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with similar sets of word 4-grams."""
     return ngram_join.join_by_ngrams(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest
+    of the others."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

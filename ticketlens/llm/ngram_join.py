@@ -140,9 +140,25 @@ def _candidates(table: pa.Table) -> pa.Table:
     heads = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0)
     leader = np.repeat(docs[heads], np.diff(heads, append=len(keys)))
     linked = leader != docs
-    pairs = np.stack([np.concatenate([a, leader[linked]]), np.concatenate([b, docs[linked]])])
-    pairs = np.unique(pairs, axis=1) if pairs.size else pairs
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    root, node = _forest(np.concatenate([a, leader[linked]]), np.concatenate([b, docs[linked]]))
+    return pa.table({"a": root, "b": node})
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components with one link per node, to its smallest node."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        near = label.copy()
+        np.minimum.at(near, a, label[b])
+        np.minimum.at(near, b, label[a])
+        near = near[near]
+        if (near == label).all():
+            break
+        label = near
+    linked = label != np.arange(len(nodes))
+    return nodes[label[linked]], nodes[linked]
 
 
 def _count_overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -276,7 +292,8 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     member = F.struct("copies", "blocks", "doc_id").alias("member")
     tasks = blocks.count() // 500 + 1
     compared = stored(
-        slim.join(blocks, "doc_id")
+        # The blocks grow with the corpus; joined by sorting, they do at any size.
+        slim.join(blocks.hint("merge"), "doc_id")
         .select(member, "text")
         .mapInArrow(_grams, f"member {blocks.select(member).schema['member'].dataType.simpleString()}, grams binary")
         .select("member.doc_id", "member.copies", F.inline("member.blocks"), "grams")
