@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, repeats, warc
+from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
 from ticketlens.sources.sinks import output_path
 from ticketlens.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     of the others."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction."""
+    return vectors.link_vectors(read_table(spark, tables_dir, "embeddings"))
