@@ -152,18 +152,6 @@ def test_keyed_merge(spark):
     assert lists[None] == [{"A": 4}]
 
 
-def test_null_key_lists_split_beyond_the_bound(spark):
-    # Made-up rows: five NULL-id rows and one keyed row.
-    rows = [(None, f"d{i}", [{"A": i + 1}]) for i in range(5)] + [(7, "k", [{"B": 1}])]
-    clean = spark.createDataFrame(rows, "jira_ticket_id int, ticket_description string, lines_per_repo array<map<string,bigint>>")
-    whole = cleaning.merge_entries_by_key(clean).collect()
-    assert len(whole) == 2
-    split = cleaning.merge_entries_by_key(clean, max_rows_per_null_list=2).where(F.col("jira_ticket_id").isNull()).collect()
-    assert len(split) >= 2
-    entries = sorted(tuple(m.items())[0] for r in split for m in r["lines_per_repo"])
-    assert entries == [("A", i + 1) for i in range(5)]
-
-
 def test_json_source_keeps_broken_lines(spark):
     from pyspark.sql.types import StringType, StructField, StructType
 

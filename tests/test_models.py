@@ -38,8 +38,10 @@ def test_hours_job_scores_every_2024_row(spark, sf0001):
 
 def test_completion_classifier_is_calibrated(spark, sf001):
     """Held-out log loss no worse than always predicting the training rate."""
-    scored = model_jobs.completion_classifier(spark, sf001).where(F.col("completed").isNotNull())
+    scored = model_jobs.completion_classifier(spark, sf001)
     clean = clean_tickets(read_tickets(spark, sf001))
+    assert scored.count() == clean.count()
+    scored = scored.where(F.col("completed").isNotNull() & (F.year("date") == 2024))
     rate = clean.where(F.year("date").between(2022, 2023) & F.col("completed").isNotNull()).select(
         F.avg(F.col("completed").cast("double"))
     ).first()[0]
@@ -50,3 +52,9 @@ def test_completion_classifier_is_calibrated(spark, sf001):
         F.avg(-(y * math.log(rate) + (1 - y) * math.log(1 - rate))),
     ).first()
     assert loss <= base + 0.01
+
+
+def test_completion_features_take_non_finite_hours_as_missing(spark, sf0001):
+    clean = clean_tickets(read_tickets(spark, sf0001)).limit(3).withColumn("num_hours", F.lit(float("nan")).cast("float"))
+    got = models.completion_features(clean).select("f_hours", "f_hours_missing").distinct().collect()
+    assert [tuple(r) for r in got] == [(0.0, 1.0)]

@@ -92,67 +92,35 @@ def sorted_entries(lists: Column) -> Column:
     return F.transform(entries, lambda e: F.map_from_entries(F.array(e)))
 
 
-# At most this many source rows feed one list for the NULL key; beyond it
-# the NULL key's entries are split over several rows.
-MAX_ROWS_PER_NULL_KEY_LIST = 100_000
-
-
-def _null_key_chunk(rows: DataFrame, lines: str, max_rows: int) -> Column:
-    """A deterministic chunk number for rows sharing the NULL key, so that no
-    list is built from more than about ``max_rows`` rows in one task. Only the
-    row count reaches the Spark driver."""
-    n = rows.count()
-    chunks = max(1, -(-n // max_rows))
-    if chunks == 1:
-        return F.lit(0)
-    hashed = [F.col(c) for c in rows.columns if c != lines] + [entries_of(lines)]
-    return F.pmod(F.xxhash64(*hashed), F.lit(chunks))
+def merge_entries_by_key(clean: DataFrame, key: str = "jira_ticket_id", lines: str = "lines_per_repo") -> DataFrame:
+    """One row per key, NULL being one, among rows that had any raw repository
+    element, holding the concatenation of all their entries, ordered by
+    repository then lines.
+
+    A list holds all entries of its key and so must fit in one task. Where a
+    key can have any number of rows, use ``count_entries_by_key``, which keeps
+    the same information in flat rows."""
+    with_lines = clean.where(F.col(lines).isNotNull())
+    return with_lines.groupBy(key).agg(sorted_entries(F.collect_list(lines)).alias(lines))
 
 
-def merge_entries_by_key(
-    clean: DataFrame,
-    key: str = "jira_ticket_id",
-    lines: str = "lines_per_repo",
-    max_rows_per_null_list: int = MAX_ROWS_PER_NULL_KEY_LIST,
-) -> DataFrame:
-    """One row per key among rows that had any raw repository element,
-    holding the concatenation of all their entries, ordered by repository
-    then lines.
-
-    ``collect_list`` aggregates partially on the map side, so the shuffle
-    carries one partial list per key and input partition. The NULL key, which
-    can hold a large share of the rows, is one row as long as it has at most
-    ``max_rows_per_null_list`` rows and is otherwise split into hash chunks of
-    about that size, one row each.
-    """
-    with_lines = clean.where(F.col(lines).isNotNull())
-    keyed = (
-        with_lines.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(sorted_entries(F.collect_list(lines)).alias(lines))
-    )
-    unkeyed = with_lines.where(F.col(key).isNull())
-    chunk = _null_key_chunk(unkeyed, lines, max_rows_per_null_list)
-    orphans = (
-        unkeyed.groupBy(chunk.alias("_chunk"))
-        .agg(sorted_entries(F.collect_list(lines)).alias(lines))
-        .select(F.lit(None).cast(clean.schema[key].dataType).alias(key), lines)
+def count_entries_by_key(clean: DataFrame, key: str = "jira_ticket_id", lines: str = "lines_per_repo") -> DataFrame:
+    """How often each repository entry occurs per key, NULL being one key."""
+    entries = clean.select(key, F.explode(entries_of(lines)).alias("entry"))
+    return entries.groupBy(key, F.col("entry.repo").alias("repo"), F.col("entry.lines").alias("lines")).agg(
+        F.count(F.lit(1)).alias("entries")
     )
-    return keyed.unionByName(orphans)
 
 
 def merge_lines_by_key(
     clean: DataFrame,
     key: str = "jira_ticket_id",
     lines: str = "lines_per_repo",
-    max_rows_per_null_list: int = MAX_ROWS_PER_NULL_KEY_LIST,
 ) -> DataFrame:
     """Give each row of a non-NULL key the entries of all rows with that key.
 
     Rows with a NULL key lose their entries; if any of them had raw elements,
-    an extra row, NULL but for ``lines``, carries their concatenation (split
-    into several rows beyond ``max_rows_per_null_list`` rows, as in
-    ``merge_entries_by_key``). The NULL-key rows never enter the shuffle by
+    an extra row, NULL but for ``lines``, carries their concatenation. The NULL-key rows never enter the shuffle by
     key, so a hot NULL key cannot skew it; non-NULL keys take one shuffle (a
     window by key, no join).
     """
@@ -167,7 +135,7 @@ def merge_lines_by_key(
     )
     nulls = clean.where(F.col(key).isNull())
     unkeyed = nulls.withColumn(lines, F.lit(None).cast(clean.schema[lines].dataType))
-    orphan_lists = merge_entries_by_key(nulls, key, lines, max_rows_per_null_list).where(F.col(key).isNull())
+    orphan_lists = merge_entries_by_key(nulls, key, lines).where(F.col(key).isNull())
     extra = orphan_lists.select(
         *[
             F.col(lines) if c == lines else F.lit(None).cast(clean.schema[c].dataType).alias(c)

@@ -158,7 +158,8 @@ def fit_hours_model(clean: DataFrame, first_year: int = 2022, last_year: int = 2
 def completion_features(clean: DataFrame) -> DataFrame:
     """Messages, hours, lines and revenue as model inputs."""
     rows = row_features(clean)
-    hours = F.col("num_hours").cast("double")
+    # NaN and infinite hours count as missing.
+    hours = F.when(F.abs("num_hours") < float("inf"), F.col("num_hours").cast("double"))
     return rows.withColumns(
         {
             "f_hours": F.coalesce(hours, F.lit(0.0)),

@@ -1,6 +1,6 @@
 """Distinct counts and percentiles per engineer.
 
-All are mergeable aggregates: HyperLogLog++ sketches, quantile summaries,
+All are mergeable aggregates: theta sketches, quantile summaries,
 and for exact percentiles a value-to-count map, whose size follows the
 number of distinct values rather than rows.
 """
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_tickets_per_engineer(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per engineer."""
+def approx_distinct_tickets_per_engineer(clean: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct ids per engineer from theta sketches of up to 2**log_size
+    hashes: exact up to that many ids, within about 1% beyond."""
     return (
         clean.where(F.col("jira_ticket_id").isNotNull() & F.col("engineer").isNotNull())
         .groupBy("engineer")
-        .agg(F.approx_count_distinct("jira_ticket_id", rsd).alias("approx_tickets"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("jira_ticket_id", log_size)).alias("approx_tickets"))
     )
 
 

@@ -23,11 +23,11 @@ def hours_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the done-flag classifier on 2022-2023 rows, save it, and score
-    every 2024 row: predicted flag and probability next to the known flag."""
+    every row: predicted flag and probability next to the known flag."""
     clean = clean_tickets(read_tickets(spark, tables_dir))
     model = models.fit_completion_classifier(clean.where(F.year("date").between(2022, 2023)))
     model.write().save(output_path(spark, "completion_model"))
-    scored = model.transform(models.completion_features(clean.where(F.year("date") == 2024)))
+    scored = model.transform(models.completion_features(clean))
     return scored.select(
         "jira_ticket_id",
         "engineer",

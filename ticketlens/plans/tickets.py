@@ -225,6 +225,17 @@ MERGE_ENTRIES_BY_KEY_SQL = with_clean(
 )
 
 
+def ticket_repo_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repository entries of each clean id with how often each occurs."""
+    return cleaning.count_entries_by_key(_clean(spark, tables_dir))
+
+
+TICKET_REPO_ENTRY_COUNTS_SQL = with_clean(
+    "SELECT jira_ticket_id, map_keys(m)[1] AS repo, map_values(m)[1] AS lines, count(*) AS entries "
+    "FROM (SELECT jira_ticket_id, unnest(lines_per_repo) AS m FROM clean) GROUP BY ALL"
+)
+
+
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table projected to engineer, jira_ticket_id, num_hours."""
     return cleaning.conform_columns(_clean(spark, tables_dir), ["engineer", "jira_ticket_id", "num_hours"])
