@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
-    return ngram_join.keep_one_of_each(docs)
+    """Keep one document of each group that shares 80% of its 5-word n-grams."""
+    return ngram_join.keep_one_of_each(docs, ngram=5, threshold=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

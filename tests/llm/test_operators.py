@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ticketlens.llm import chat, mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
 from ticketlens.sources.sinks import output_path
 
@@ -46,21 +47,30 @@ def test_repeated_windows_are_removed(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()} == expected
 
 
-def test_ngram_links_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("ngram,threshold", [(4, 85), (5, 80)])
+def test_ngram_links_match_all_pairs(docs, texts, ngram, threshold):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").lower())
-        sets[i] = {tuple(words[k : k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
+        sets[i] = {tuple(words[k : k + ngram]) for k in range(max(len(words) - ngram + 1, 1))} if words else set()
     links = Counter()
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            links[a] += a != b and both > 0 and 100 * both >= 85 * len(sets[a] | sets[b])
-    got = {r.doc_id: r for r in ngram_join.join_by_ngrams(docs).collect()}
+            links[a] += a != b and both > 0 and 100 * both >= threshold * len(sets[a] | sets[b])
+    got = {r.doc_id: r for r in ngram_join.join_by_ngrams(docs, ngram=ngram, threshold=threshold).collect()}
     assert {i: (r.n_shingles, r.n_links) for i, r in got.items()} == {i: (len(sets[i]), links[i]) for i in sets}
     assert all(got[i].component_id < i for i in range(12, 18))
 
 
+def test_pipeline_drops_copies_with_a_similarity_of_80_per_cent(spark):
+    words = [f"w{i}" for i in range(60)]
+    # 51 of 61 5-grams are shared.
+    rows = [(1, " ".join(words)), (2, " ".join(words[:55] + ["a", "b", "c", "d", "e"])), (3, " ".join(words[:40]))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge_documents(docs).select("doc.doc_id", "n_words", "word_chars", "n_dup_lines", "kept").collect():
         words = WORD.findall(texts[r.doc_id] or "")

@@ -19,7 +19,7 @@ Documents with equal sets are one row of the matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,80 +38,84 @@ TILE = 2000
 _COLUMNS = 4096
 
 
-def _size_limits() -> np.ndarray:
+@cache
+def _size_limits(threshold: int) -> np.ndarray:
     """Largest set size of each size class: similar sets are in the same class
     or in neighbouring ones."""
     limits = [1]
     while limits[-1] < 1 << 40:
-        limits.append(max(limits[-1] + 1, limits[-1] * 100 // THRESHOLD))
+        limits.append(max(limits[-1] + 1, limits[-1] * 100 // threshold))
     return np.array(limits)
 
 
-SIZE_LIMITS = _size_limits()
-
-
-def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def _sets(texts: pa.Array, ngram: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct n-gram hashes of each text with words. Texts
     with fewer words than an n-gram have their whole sequence as one."""
     for low, high, words in w.slices(texts):
         hashes = words.hashes(w.LOWER_ASCII)
-        starts, grams = words.windows(hashes, NGRAM)
+        starts, grams = words.windows(hashes, ngram)
         cuts = np.searchsorted(starts, words.offsets)
         whole = w.Rolling(hashes).hashes(words.offsets[:-1], words.offsets[1:])
         for i, count in enumerate(words.counts.tolist()):
             if count:
-                yield low + i, np.unique(grams[cuts[i] : cuts[i + 1]]) if count >= NGRAM else whole[i : i + 1]
+                yield low + i, np.unique(grams[cuts[i] : cuts[i + 1]]) if count >= ngram else whole[i : i + 1]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
-        for row, grams in _sets(batch.column("text")):
+        for row, grams in _sets(batch.column("text"), ngram):
             sizes[row], sums[row] = len(grams), w.mix(grams).sum()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(sizes),
                 pa.array(sums.view(np.int64)),
-                pa.array(np.searchsorted(SIZE_LIMITS, sizes)),
+                pa.array(np.searchsorted(_size_limits(threshold), sizes)),
             ],
             names=["doc_id", "n_shingles", "set_hash", "size_class"],
         )
 
 
-def _signatures(grams: np.ndarray) -> Iterator[np.ndarray]:
+def _signatures(grams: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
     """Hashes of column groups; similar sets have at least one in common.
 
     With a smaller set of at most ``limit`` n-grams, similar sets differ in at
     most ``differ`` of them, so of ``differ + 1 + spare`` groups at least
     ``spare + 1`` are equal. Groups of a single n-gram or none are left out,
     as they say little. A set with more than ``spare`` of these might have no
-    other equal group; it also gives its smallest hashes, as many as must
+    other equal group; it gives those of a single n-gram too. If more than
+    ``spare`` are empty, it also gives its smallest hashes, as many as must
     include one of any similar set's."""
     size = len(grams)
-    own = int(np.searchsorted(SIZE_LIMITS, size))
+    limits = _size_limits(threshold)
+    own = int(np.searchsorted(limits, size))
     mixed, short = w.mix(grams), False
     for size_class in {own, max(own - 1, 0)}:
-        limit = int(SIZE_LIMITS[size_class])
-        differ = limit * (100 - THRESHOLD) // THRESHOLD
-        spare = differ // 8 if differ else 0
+        limit = int(limits[size_class])
+        differ = limit * (100 - threshold) // threshold
+        spare = -(-differ // 8)
         groups = differ + 1 + spare
         group = bucket_of(grams, groups)
         heads = np.flatnonzero(np.diff(group, prepend=-1))
         full = np.diff(heads, append=size) > (1 if differ else 0)
-        short |= groups - int(full.sum()) > spare
+        if groups - int(full.sum()) > spare:
+            full[:] = True
+            short |= groups - len(heads) > spare
         sums = np.add.reduceat(mixed, heads)[full]
         yield w.mix(sums + w.mix(group[heads][full] + (size_class << 40)))
     if short:
-        yield mixed[: size - -(-size * THRESHOLD // 100) + 1]
+        yield mixed[: size - -(-size * threshold // 100) + 1]
 
 
-def _deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_signatures(
+    buckets: int, ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         rows, found = [], []
-        for row, grams in _sets(batch.column("text")):
-            for signatures in _signatures(grams):
+        for row, grams in _sets(batch.column("text"), ngram):
+            for signatures in _signatures(grams, threshold):
                 rows.append(np.full(len(signatures), ids[row]))
                 found.append(signatures)
         if found:
@@ -181,7 +185,7 @@ def _count_overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(threshold: int, table: pa.Table) -> pa.Table:
     """Links within each block: per document the number of documents it is
     linked to and the smallest document of its part of the block."""
     blocks = table.column("block").to_numpy()
@@ -196,7 +200,7 @@ def _compare(table: pa.Table) -> pa.Table:
     for low, high in zip(heads, np.append(heads[1:], len(blocks))):
         sizes = np.array([len(g) for g in grams[low:high]])
         overlap = _count_overlaps(grams[low:high])
-        linked = 100 * overlap >= THRESHOLD * (sizes[:, None] + sizes[None, :] - overlap)
+        linked = 100 * overlap >= threshold * (sizes[:, None] + sizes[None, :] - overlap)
         np.fill_diagonal(linked, False)
         side = right[low:high]
         if side.any():  # a block of two tiles: pairs within a tile belong to another block
@@ -214,10 +218,10 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"doc": doc, "root": root, "links": links})
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grams(ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, sets = [], []
-        for row, grams in _sets(batch.column("text")):
+        for row, grams in _sets(batch.column("text"), ngram):
             rows.append(row)
             sets.append(grams.tobytes())
         yield pa.RecordBatch.from_arrays(
@@ -259,19 +263,19 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     return joined.select("doc_id", "copies", F.when(F.col("size") <= TILE, whole).otherwise(cut).alias("blocks"))
 
 
-def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, threshold: int = THRESHOLD) -> DataFrame:
     """Similar documents: one row ``(doc_id, n_shingles, component_id,
     n_links)`` per document.
 
     Words are compared without regard to ASCII case. Documents whose sets of
-    distinct 4-word n-grams have a Jaccard similarity of 0.85 or more are
-    linked; ``component_id`` is the smallest document reachable by links,
+    distinct n-grams of ``ngram`` words have a Jaccard similarity of at least
+    ``threshold`` per cent are linked; ``component_id`` is the smallest document reachable by links,
     ``n_links`` the number of documents linked directly. A text without words
     or NULL has an empty set and no links. ``key`` must be a whole number,
     unique and not NULL; other columns are ignored."""
     slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     info = stored(
-        slim.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, size_class long"), "ngram-sets"
+        slim.mapInArrow(partial(_describe, ngram, threshold), "doc_id long, n_shingles long, set_hash long, size_class long"), "ngram-sets"
     )
     same = ["n_shingles", "set_hash"]
     sets = stored(
@@ -282,7 +286,7 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     buckets = bucket_count(slim)
     candidates = (
-        slim.mapInArrow(partial(_deal_signatures, buckets), "bucket int, key binary, doc binary, other binary")
+        slim.mapInArrow(partial(_deal_signatures, buckets, ngram, threshold), "bucket int, key binary, doc binary, other binary")
         .groupBy("bucket")
         .applyInArrow(_candidates, "a long, b long")
     )
@@ -295,10 +299,10 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         # The blocks grow with the corpus; joined by sorting, they do at any size.
         slim.join(blocks.hint("merge"), "doc_id")
         .select(member, "text")
-        .mapInArrow(_grams, f"member {blocks.select(member).schema['member'].dataType.simpleString()}, grams binary")
+        .mapInArrow(partial(_grams, ngram), f"member {blocks.select(member).schema['member'].dataType.simpleString()}, grams binary")
         .select("member.doc_id", "member.copies", F.inline("member.blocks"), "grams")
         .groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)))
-        .applyInArrow(_compare, "doc long, root long, links long"),
+        .applyInArrow(lambda table: _compare(threshold, table), "doc long, root long, links long"),
         "ngram-links",
     )
     component = connected_components(compared, "doc", "root").withColumnRenamed("node", "first_id")
@@ -316,8 +320,8 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(empty)
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, threshold: int = THRESHOLD) -> DataFrame:
     """The documents without those that have a similar one with a smaller
     key, directly or through others."""
-    joined = join_by_ngrams(docs, key).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    joined = join_by_ngrams(docs, key, ngram, threshold).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
     return docs.join(stored(joined, "ngram-kept"), F.col(key) == F.col("_kept"), "left_semi")
