@@ -78,6 +78,13 @@ def test_quality_measures(docs, texts):
         assert r.kept == (len(words) >= 20 and texts[r.doc_id] != "a b " * 40)
 
 
+def test_lines_of_many_documents_are_removed_on_large_hosts(spark):
+    own = lambda i: " ".join(f"d{i}w{k}x".translate(str.maketrans("0123456789", "abcdefghij")) for k in range(25))
+    rows = [(i, own(i) + "\nHome News Contact" * (i < 25), "host") for i in range(400)]
+    kept = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(kept) == 400 and sum("Home News Contact" in r.text for r in kept) <= 1
+
+
 def test_pieces_are_lossless_and_reproducible(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     read = lambda df: {r[0]: r[1] for r in df.select("doc.doc_id", df.columns[-1]).collect()}

@@ -1,9 +1,8 @@
 """Quality rules for documents: word and repetition rules within a text, and
 the frequency of lines across the documents of a host.
 
-Lines that a large share of a host's documents carry (navigation, notices,
-slogans) say nothing about a document. They are removed, and a document that
-consists of little else is rejected.
+Lines that many documents of a host carry (navigation, notices, slogans) say
+nothing about a document. They are removed, and a document that consists of little else is rejected.
 """
 
 from __future__ import annotations
@@ -22,10 +21,9 @@ from ticketlens.sources.sinks import stored
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-#: A line is removed when at least MIN_LINE_DOCS documents of a host that
-#: differ in their text have it, and more than MAX_LINE_SHARE of all of them.
+#: A line is common when at least this many documents of a host that differ in
+#: their text have it, however many documents the host has.
 MIN_LINE_DOCS = 20
-MAX_LINE_SHARE = 0.1
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -47,17 +45,30 @@ def _folded_lines(words: w.Words, starts: np.ndarray, ends: np.ndarray) -> tuple
     return w.Rolling(words.hashes(_FOLD)).hashes(first, last).view(np.int64), last - first
 
 
+def _repeated_words(words: w.Words) -> np.ndarray:
+    """Which words lie in windows that their text repeats."""
+    text = words.text_of_word()
+    starts, hashes = words.windows(words.hashes(), REPEAT_WINDOW)
+    # Equal windows count only within one text.
+    _, inverse, counts = np.unique(hashes ^ w.mix(text[starts] + 1), return_inverse=True, return_counts=True)
+    return w.covered(starts[counts[inverse] > 1], REPEAT_WINDOW, len(text))
+
+
+def _fails(n_words, n_repeat_words):
+    """The base rules, for columns and arrays alike."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+
+
 def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, words in w.slices(batch.column("text")):
             starts, ends = _line_bounds(words)
             lines, _ = _folded_lines(words, starts, ends)
             offsets = np.searchsorted(starts, words.bounds).astype(np.int32)
-            whole = w.Rolling(w.BYTE_VALUES[words.data]).hashes(words.bounds[:-1], words.bounds[1:])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("host").slice(low, high - low),
-                    pa.array(whole.view(np.int64)),
+                    batch.column("text_hash").slice(low, high - low),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(lines)),
                 ],
                 names=["host", "text_hash", "lines"],
@@ -65,27 +76,29 @@ def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per host, the hashes of the lines that too many of its documents have.
+    """The lines to remove from each text: ``host``, ``text_hash`` and the
+    hashes ``common`` of its lines that many documents of the host have.
 
     Documents of a host with equal texts count once, so that copies don't
-    make their lines look like boilerplate. The list of a host is short by
-    its definition: at most the mean number of lines per document divided by
-    the allowed share. The table is written to the shared folder, so that
-    Spark knows its size when it is joined."""
-    rows = docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
-    lines = rows.mapInArrow(_lines_of, "host string, text_hash long, lines array<long>")
-    differing = stored(lines.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "text-lines")
-    per_host = differing.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("n_docs"))
-    per_line = (
-        differing.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("with_line"))
-        .where(F.col("with_line") >= MIN_LINE_DOCS)
+    make their lines look like boilerplate. The table is written to the shared
+    folder, so that Spark knows its size when it is joined."""
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    found = rows.mapInArrow(_lines_of, "host string, text_hash long, lines array<long>")
+    differing = stored(
+        found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")),
+        "text-lines",
     )
-    above = per_line.join(per_host, F.col("host").eqNullSafe(F.col("of"))).where(
-        F.col("with_line") > MAX_LINE_SHARE * F.col("n_docs")
+    lines = differing.select("host", "text_hash", F.explode(F.array_distinct("lines")).alias("line"))
+    common = stored(
+        lines.groupBy(F.col("host").alias("of"), F.col("line").alias("common_line"))
+        .agg(F.count(F.lit(1)).alias("with_line"))
+        .where(F.col("with_line") >= MIN_LINE_DOCS),
+        "common-lines",
     )
-    return stored(above.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("common")), "common-lines")
+    same = F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common_line"))
+    removed = lines.join(common, same)
+    return stored(removed.groupBy("host", "text_hash").agg(F.collect_list("line").alias("common")), "removed-lines")
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words"]
@@ -96,18 +109,11 @@ def _judge(with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         common = batch.column("common")
         for low, high, words in w.slices(batch.column("text")):
             n = high - low
-            text = words.text_of_word()
-            starts, hashes = words.windows(words.hashes(), REPEAT_WINDOW)
-            # Equal windows and lines count only within one text.
-            _, inverse, counts = np.unique(
-                hashes ^ w.mix(text[starts] + 1), return_inverse=True, return_counts=True
-            )
-            repeated = w.covered(starts[counts[inverse] > 1], REPEAT_WINDOW, len(text))
-
             line_starts, line_ends = _line_bounds(words)
             line_text = np.searchsorted(words.bounds, line_starts, side="right") - 1
             ended = words.data[line_ends - 1] == 10  # the last line of a text may have no line break
             exact = w.Rolling(w.BYTE_VALUES[words.data]).hashes(line_starts, line_ends - ended)
+            # Equal lines count only within one text.
             repeat_line = np.ones(len(exact), bool)
             repeat_line[np.unique(exact ^ w.mix(line_text + 1), return_index=True)[1]] = False
 
@@ -126,7 +132,7 @@ def _judge(with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 pa.array(w.per_text(characters, words.bounds)),
                 pa.array(w.per_text(_SYMBOL[words.data], words.bounds)),
                 pa.array(np.bincount(line_text[repeat_line], minlength=n)),
-                pa.array(w.per_text(repeated, words.offsets)),
+                pa.array(w.per_text(_repeated_words(words), words.offsets)),
                 pa.array(np.bincount(line_text[dropped], line_words[dropped], minlength=n).astype(np.int64)),
             ]
             if with_text:
@@ -151,22 +157,24 @@ def judge_documents(docs: DataFrame, host: str = "source", with_text: bool = Tru
 
     ``base_failed``: fewer than 20 words, or more than 30% of the words in
     8-word windows that the text repeats. ``n_common_words``: words in lines
-    that are common on the host; ``rest`` is the text without these lines.
+    that are removed because many documents of the host have them; ``rest`` is
+    the text without these lines.
     ``kept`` is false for documents that fail the base rules and for depleted
     ones, whose other lines hold fewer than 20 words. NULL and empty texts
     have no words and fail; documents with a NULL host form a host of their
     own; repeated rows are judged alike; columns other than ``text`` and the
     host may have any names."""
-    common = common_lines(docs, host).withColumnRenamed("host", "common_host")
+    common = common_lines(docs, host).withColumnsRenamed({"host": "common_host", "text_hash": "common_text"})
     rows = docs.select(
         F.struct(*(docs[f"`{c}`"] for c in docs.columns if with_text or c != "text")).alias("doc"),
         docs["text"].cast("string").alias("text"),
         docs[host].cast("string").alias("host"),
     )
-    rows = rows.join(common, F.col("host").eqNullSafe(F.col("common_host")), "left")
+    same = F.col("host").eqNullSafe(F.col("common_host")) & (F.xxhash64("text") == F.col("common_text"))
+    rows = rows.join(common, same, "left")
     kind = rows.schema["doc"].dataType.simpleString()
     measures = "".join(f", {c} long" for c in _COUNTS) + ", rest string" * with_text
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
     return (
         rows.select("doc", "text", "common")
         .mapInArrow(partial(_judge, with_text), f"doc {kind}{measures}")
