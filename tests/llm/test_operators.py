@@ -82,7 +82,16 @@ def test_lines_of_many_documents_are_removed_on_large_hosts(spark):
     own = lambda i: " ".join(f"d{i}w{k}x".translate(str.maketrans("0123456789", "abcdefghij")) for k in range(25))
     rows = [(i, own(i) + "\nHome News Contact" * (i < 25), "host") for i in range(400)]
     kept = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert len(kept) == 400 and sum("Home News Contact" in r.text for r in kept) <= 1
+    assert len(kept) == 400 and sum("Home News Contact" in r.text for r in kept) == 1
+
+
+def test_one_of_many_near_copies_is_kept(spark):
+    body = "\n".join(" ".join(f"{a}{b}" for b in "abcdefgh") for a in "klmnopq")
+    rows = [(i, f"{body}\nNumber {i}", "host") for i in range(40)]
+    # These fail the base rules, as they repeat the body.
+    rows += [(40 + i, f"{body}\n{body}\nAgain {i}", "host") for i in range(2)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept")
+    assert [r.rest.startswith(body) for r in judged.collect()] == [True]
 
 
 def test_pieces_are_lossless_and_reproducible(docs, texts):

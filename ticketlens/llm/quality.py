@@ -2,7 +2,8 @@
 the frequency of lines across the documents of a host.
 
 Lines that many documents of a host carry (navigation, notices, slogans) say
-nothing about a document. They are removed, and a document that consists of little else is rejected.
+nothing about a document. They are removed from all documents but one, and a
+document that consists of little else is rejected.
 """
 
 from __future__ import annotations
@@ -65,13 +66,15 @@ def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends = _line_bounds(words)
             lines, _ = _folded_lines(words, starts, ends)
             offsets = np.searchsorted(starts, words.bounds).astype(np.int32)
+            fails = _fails(words.counts, w.per_text(_repeated_words(words), words.offsets))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("host").slice(low, high - low),
                     batch.column("text_hash").slice(low, high - low),
+                    pa.array(~fails),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(lines)),
                 ],
-                names=["host", "text_hash", "lines"],
+                names=["host", "text_hash", "passes", "lines"],
             )
 
 
@@ -80,24 +83,26 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     hashes ``common`` of its lines that many documents of the host have.
 
     Documents of a host with equal texts count once, so that copies don't
-    make their lines look like boilerplate. The table is written to the shared
-    folder, so that Spark knows its size when it is joined."""
+    make their lines look like boilerplate. A common line stays in the first
+    text, by hash, that has it and passes the base rules: near copies share
+    all their lines, and one of them must keep these. The table is written to
+    the shared folder, so that Spark knows its size when it is joined."""
     text = F.col("text").cast("string")
     rows = docs.select(F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    found = rows.mapInArrow(_lines_of, "host string, text_hash long, lines array<long>")
+    found = rows.mapInArrow(_lines_of, "host string, text_hash long, passes boolean, lines array<long>")
     differing = stored(
-        found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")),
+        found.groupBy("host", "text_hash").agg(F.first("passes").alias("passes"), F.first("lines").alias("lines")),
         "text-lines",
     )
-    lines = differing.select("host", "text_hash", F.explode(F.array_distinct("lines")).alias("line"))
+    lines = differing.select("host", "text_hash", "passes", F.explode(F.array_distinct("lines")).alias("line"))
     common = stored(
         lines.groupBy(F.col("host").alias("of"), F.col("line").alias("common_line"))
-        .agg(F.count(F.lit(1)).alias("with_line"))
+        .agg(F.count(F.lit(1)).alias("with_line"), F.min(F.when(F.col("passes"), F.col("text_hash"))).alias("stays_in"))
         .where(F.col("with_line") >= MIN_LINE_DOCS),
         "common-lines",
     )
     same = F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common_line"))
-    removed = lines.join(common, same)
+    removed = lines.join(common, same).where(~F.col("text_hash").eqNullSafe(F.col("stays_in")))
     return stored(removed.groupBy("host", "text_hash").agg(F.collect_list("line").alias("common")), "removed-lines")
 
 
