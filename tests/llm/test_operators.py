@@ -122,6 +122,8 @@ def test_mix_meets_its_targets(docs):
         ("jo [at] example [dot] org!", ["jo [at] example [dot] org"]),
         ("jo at example dot org", ["jo at example dot org"]),
         ("look at that dot there", []),
+        ("anna at example dot ch", ["anna at example dot ch"]),
+        ("jo (dot) smith@example.com", ["smith@example.com", "jo (dot) smith@example.com"]),
         ("10.0.0.256 and 10.0.0.25", ["10.0.0.25"]),
         ("ｊｏ＠example.com", ["ｊｏ＠example.com"]),
         ("plus one five five five one two three four five six seven", ["plus one five five five one two three four five six seven"]),
@@ -131,6 +133,13 @@ def test_personal_data_spans(text, found):
     assert [text[a:b] for _, a, b in sum(personal_data.find_all(text), [])] == found
 
 
+def test_masks_cover_partly_disguised_addresses():
+    # A made-up address.
+    text = "to jo (dot) smith@example.com!"
+    plain, disguised = personal_data.find_all(text)
+    assert personal_data.mask(text, [(*s, True) for s in plain] + [(*s, False) for s in disguised]) == "to <EMAIL>!"
+
+
 def test_archives_survive_damage(spark):
     pages = spark.createDataFrame([(1, "u", "same"), (2, None, "same"), (3, "v", None), (4, "w", "x" * 9)], "page_id long, url string, html string")
     path = warc.write_archives(pages, output_path(spark, "test-archives"))

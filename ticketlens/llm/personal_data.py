@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -59,7 +61,7 @@ _DIGITS = {
 _WORD = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _DOT_WORD = "(?:dot|punkt|point|punto)"
 # The ends of addresses that are recognised when only words disguise them.
-_ENDING = "(?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|uk|us)"
+_ENDING = "(?:" + "|".join(sorted(TOP_LEVEL, key=len, reverse=True)) + ")"
 _HIDDEN = "[\u00ad\u200b-\u200d\u2060\ufeff]"
 _DISGUISES = re.compile(
     rf"(?P<hidden>{_HIDDEN})"
@@ -166,8 +168,8 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
 
 
 def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """What only the normalised text shows, as spans of ``text`` that don't
-    overlap those already found."""
+    """What only the normalised text shows, as spans of ``text`` that reach
+    beyond those already found."""
     if not (normal := normalise(text)):
         return []
     string, segments = normal
@@ -182,12 +184,17 @@ def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
             return first + position - begin, first + position - begin + 1
         return first, last
 
-    taken = sorted((a, b) for _, a, b in plain)
+    taken: list[tuple[int, int]] = []
+    for _, a, b in sorted(plain, key=lambda s: s[1]):
+        if taken and a <= taken[-1][1]:
+            taken[-1] = taken[-1][0], max(b, taken[-1][1])
+        else:
+            taken.append((a, b))
     found = []
     for kind, a, b in find_plain(string):
         start, end = source(a)[0], source(b - 1)[1]
-        k = bisect_right(taken, (end,)) - 1
-        if k < 0 or taken[k][1] <= start:
+        k = bisect_right(taken, start, key=lambda s: s[0]) - 1
+        if k < 0 or taken[k][1] < end:
             found.append((kind, start, end))
     return found
 
