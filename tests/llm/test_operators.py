@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ticketlens.llm import chat, mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
+from ticketlens.llm import chat, licenses, mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
 from ticketlens.sources.sinks import output_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +140,20 @@ def test_masks_cover_partly_disguised_addresses():
     assert personal_data.mask(text, [(*s, True) for s in plain] + [(*s, False) for s in disguised]) == "to <EMAIL>!"
 
 
+def test_license_texts_and_headers_are_found(spark):
+    stored_text = lambda name: (licenses.package_files("ticketlens.llm") / "license_texts" / f"{name}.txt").read_text()
+    wrapped = lambda text, mark: "\n".join(f"{mark} {' '.join(text.split()[k : k + 7])}" for k in range(0, len(text.split()), 7))
+    # Made-up holders of rights.
+    notice = "Copyright (c) 2020, Jo Example and Example Works\nAll rights reserved.\n\n"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+    rows = [(f"{n}/LICENSE", notice + stored_text(n), n) for n in names] + [(f"{n}/src/a.py", "x = 1", n) for n in names]
+    rows += [(f"h/{n}.py", f"{wrapped(t, '#')}\n\nimport os\n", n) for n, t in licenses.HEADERS.items()]
+    rows += [(f"h/{n}.c", f"/*\n{wrapped(t, ' *')}\n */\nint x;\n", n) for n, t in licenses.HEADERS.items()]
+    rows += [("own/LICENSE", notice, "proprietary"), ("none/a.py", "# Reads the files of a folder.\nx = 1", None)]
+    got = licenses.file_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in rows}
+
+
 def test_archives_survive_damage(spark):
     pages = spark.createDataFrame([(1, "u", "same"), (2, None, "same"), (3, "v", None), (4, "w", "x" * 9)], "page_id long, url string, html string")
     path = warc.write_archives(pages, output_path(spark, "test-archives"))
