@@ -13,11 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text bytes per bucket: a task holds the entries of one bucket at a time.
 BUCKET_BYTES = 16 << 20
 
 
+def schema_of(rows: DataFrame, carried: str, added: str) -> StructType:
+    """The column ``carried`` of ``rows``, whatever its fields are called, and
+    the ``added`` columns, written as for a table."""
+    return StructType([rows.schema[carried], *StructType.fromDDL(added).fields])
+
+
 def bucket_count(docs: DataFrame) -> int:
     """Buckets for a corpus, in proportion to its size."""
     size = docs.select(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
+from ticketlens.llm import byte_pairs, filter_audit, mixing, ngram_join, personal_data, pieces, quality, repeats, resampling, vectors, warc
 from ticketlens.sources.sinks import output_path
 from ticketlens.sources.tables import read_table
 
@@ -96,3 +96,29 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction."""
     return vectors.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes per source, in every order and step."""
+    failed = filter_audit.failed_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(failed, "ABCDE")
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE tokens and of the bytes that
+    they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks), ranks)
+    return decoded.select(
+        "doc.doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution of words,
+    and the rank of those drawn by it."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), longest=1)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

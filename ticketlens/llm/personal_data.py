@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.domains import TOP_LEVEL
+from ticketlens.llm.exchange import schema_of
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -250,8 +251,7 @@ def find_personal_data(docs: DataFrame, with_masked: bool = True) -> DataFrame:
         docs["text"].cast("string").alias("text"),
     )
     spans = "array<struct<kind: string, start: long, end: long, as_written: boolean>>"
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, spans {spans}" + ", masked string" * with_masked
-    return rows.mapInArrow(partial(_search, with_masked), schema)
+    return rows.mapInArrow(partial(_search, with_masked), schema_of(rows, "doc", f"spans {spans}" + ", masked string" * with_masked))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
+from ticketlens.llm.exchange import schema_of
 
 #: Weight of a piece: its rank in the vocabulary to the power of -SHARPNESS.
 #: Larger values come closer to the single best segmentation.
@@ -296,13 +297,11 @@ def encode(docs: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
         F.xxhash64(docs[key]).alias("key"),
         docs["text"].cast("string").alias("text"),
     )
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(partial(_encode, model), f"doc {kind}, pieces array<int>")
+    return rows.mapInArrow(partial(_encode, model), schema_of(rows, "doc", "pieces array<int>"))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``decoded`` text to the rows of ``encode``."""
-    kind = encoded.schema["doc"].dataType.simpleString()
     return encoded.select("doc", "pieces").mapInArrow(
-        partial(_decode, _shipped(encoded, model_path)), f"doc {kind}, pieces array<int>, decoded string"
+        partial(_decode, _shipped(encoded, model_path)), schema_of(encoded, "doc", "pieces array<int>, decoded string")
     )

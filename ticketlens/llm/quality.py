@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
+from ticketlens.llm.exchange import schema_of
 from ticketlens.sources.sinks import stored
 
 MIN_WORDS = 20
@@ -177,12 +178,11 @@ def judge_documents(docs: DataFrame, host: str = "source", with_text: bool = Tru
     )
     same = F.col("host").eqNullSafe(F.col("common_host")) & (F.xxhash64("text") == F.col("common_text"))
     rows = rows.join(common, same, "left")
-    kind = rows.schema["doc"].dataType.simpleString()
-    measures = "".join(f", {c} long" for c in _COUNTS) + ", rest string" * with_text
+    measures = ", ".join(f"{c} long" for c in _COUNTS) + ", rest string" * with_text
     failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
     return (
         rows.select("doc", "text", "common")
-        .mapInArrow(partial(_judge, with_text), f"doc {kind}{measures}")
+        .mapInArrow(partial(_judge, with_text), schema_of(rows, "doc", measures))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_common_words") >= MIN_WORDS))
     )
