@@ -9,11 +9,10 @@ document that consists of little else is rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
@@ -61,89 +60,113 @@ def _fails(n_words, n_repeat_words):
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
-def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, words in w.slices(batch.column("text")):
+            n = high - low
             starts, ends = _line_bounds(words)
-            lines, _ = _folded_lines(words, starts, ends)
-            offsets = np.searchsorted(starts, words.bounds).astype(np.int32)
-            fails = _fails(words.counts, w.per_text(_repeated_words(words), words.offsets))
+            text = np.searchsorted(words.bounds, starts, side="right") - 1
+            ended = words.data[ends - 1] == 10  # the last line of a text may have no line break
+            exact = w.Rolling(w.BYTE_VALUES[words.data]).hashes(starts, ends - ended)
+            # Equal lines count only within one text.
+            repeat_line = np.ones(len(exact), bool)
+            repeat_line[np.unique(exact ^ w.mix(text + 1), return_index=True)[1]] = False
+
+            lines, line_words = _folded_lines(words, starts, ends)
+            order = np.lexsort((lines, text))
+            lines, of = lines[order], text[order]
+            heads = np.flatnonzero((np.diff(lines, prepend=0) != 0) | (np.diff(of, prepend=-1) != 0))
+            sums = np.add.reduceat(line_words[order], heads) if len(heads) else line_words
+            listed = pa.StructArray.from_arrays([pa.array(lines[heads]), pa.array(sums.astype(np.int64))], names=["line", "words"])
+            offsets = np.searchsorted(of[heads], np.arange(n + 1)).astype(np.int32)
+
+            characters = ((words.data & 0xC0) != 0x80) & ~w.SEPARATOR[words.data]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("host").slice(low, high - low),
-                    batch.column("text_hash").slice(low, high - low),
-                    pa.array(~fails),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(lines)),
+                    *(batch.column(c).slice(low, n) for c in _TEXT_KEY),
+                    pa.array(words.counts),
+                    pa.array(w.per_text(characters, words.bounds)),
+                    pa.array(w.per_text(_SYMBOL[words.data], words.bounds)),
+                    pa.array(np.bincount(text[repeat_line], minlength=n)),
+                    pa.array(w.per_text(_repeated_words(words), words.offsets)),
+                    pa.ListArray.from_arrays(pa.array(offsets), listed),
                 ],
-                names=["host", "text_hash", "passes", "lines"],
+                names=[*_TEXT_KEY, *_COUNTS, "lines"],
             )
 
 
-def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The lines to remove from each text: ``host``, ``text_hash`` and the
-    hashes ``common`` of its lines that many documents of the host have.
-
-    Documents of a host with equal texts count once, so that copies don't
-    make their lines look like boilerplate. A common line stays in the first
-    text, by hash, that has it and passes the base rules: near copies share
-    all their lines, and one of them must keep these. The table is written to
-    the shared folder, so that Spark knows its size when it is joined."""
-    text = F.col("text").cast("string")
-    rows = docs.select(F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    found = rows.mapInArrow(_lines_of, "host string, text_hash long, passes boolean, lines array<long>")
-    differing = stored(
-        found.groupBy("host", "text_hash").agg(F.first("passes").alias("passes"), F.first("lines").alias("lines")),
-        "text-lines",
+#: Which text of which host. Two hashes of different kinds make mix-ups of texts unlikely at any size.
+_TEXT_KEY = ["host", "text_hash", "text_check"]
+
+
+def _text_key(text: Column, host: Column) -> list[Column]:
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return [host.cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), F.crc32(text).alias("text_check")]
+
+
+def judge_texts(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Measures and verdict of every distinct text of a host, and the hashes
+    ``common`` of its lines that many texts of the host have.
+
+    Texts count once, so that copies don't make their lines look like
+    boilerplate. A common line stays in the first text, by hash, that has it
+    and passes the base rules: near copies share all their lines, and one of
+    them must keep these. Only hashes and counts are shuffled, no texts. The
+    table is written to the shared folder."""
+    rows = docs.select(*_text_key(docs["text"], docs[host]), docs["text"].cast("string").alias("text"))
+    counts = ", ".join(f"{c} long" for c in _COUNTS)
+    found = rows.mapInArrow(
+        _measure, f"host string, text_hash long, text_check long, {counts}, lines array<struct<line: long, words: long>>"
     )
-    lines = differing.select("host", "text_hash", "passes", F.explode(F.array_distinct("lines")).alias("line"))
+    failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
+    texts = stored(
+        found.groupBy(*_TEXT_KEY).agg(*(F.first(c).alias(c) for c in [*_COUNTS, "lines"])).withColumn("base_failed", failed),
+        "measured-texts",
+    )
+    lines = texts.select(*_TEXT_KEY, "base_failed", F.inline("lines"))
     common = stored(
         lines.groupBy(F.col("host").alias("of"), F.col("line").alias("common_line"))
-        .agg(F.count(F.lit(1)).alias("with_line"), F.min(F.when(F.col("passes"), F.col("text_hash"))).alias("stays_in"))
+        .agg(F.count(F.lit(1)).alias("with_line"), F.min(F.when(~F.col("base_failed"), F.col("text_hash"))).alias("stays_in"))
         .where(F.col("with_line") >= MIN_LINE_DOCS),
         "common-lines",
     )
     same = F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common_line"))
-    removed = lines.join(common, same).where(~F.col("text_hash").eqNullSafe(F.col("stays_in")))
-    return stored(removed.groupBy("host", "text_hash").agg(F.collect_list("line").alias("common")), "removed-lines")
+    removed = stored(
+        lines.join(common, same)
+        .where(~F.col("text_hash").eqNullSafe(F.col("stays_in")))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.collect_list("line").alias("common"), F.sum("words").alias("n_common_words")),
+        "removed-lines",
+    )
+    judged = _join_texts(texts.drop("lines"), removed, "left").withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
+    enough = F.col("n_words") - F.col("n_common_words") >= MIN_WORDS
+    return stored(judged.withColumn("kept", ~F.col("base_failed") & enough), "judged-texts")
 
 
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words"]
+def _join_texts(rows: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+    """Join by text and host; a NULL host is a host like others."""
+    other = texts.withColumnsRenamed({c: f"of_{c}" for c in _TEXT_KEY})
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in _TEXT_KEY]
+    return rows.join(other, same, how).drop(*(f"of_{c}" for c in _TEXT_KEY))
 
 
-def _judge(with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common = batch.column("common")
         for low, high, words in w.slices(batch.column("text")):
-            n = high - low
-            line_starts, line_ends = _line_bounds(words)
-            line_text = np.searchsorted(words.bounds, line_starts, side="right") - 1
-            ended = words.data[line_ends - 1] == 10  # the last line of a text may have no line break
-            exact = w.Rolling(w.BYTE_VALUES[words.data]).hashes(line_starts, line_ends - ended)
-            # Equal lines count only within one text.
-            repeat_line = np.ones(len(exact), bool)
-            repeat_line[np.unique(exact ^ w.mix(line_text + 1), return_index=True)[1]] = False
-
-            lines, line_words = _folded_lines(words, line_starts, line_ends)
-            offsets = np.searchsorted(line_text, np.arange(n + 1))
+            starts, ends = _line_bounds(words)
+            lines, _ = _folded_lines(words, starts, ends)
+            offsets = np.searchsorted(starts, words.bounds)
             dropped = np.zeros(len(lines), bool)
-            for i in range(n):
+            for i in range(high - low):
                 if (listed := common[low + i]).is_valid and offsets[i + 1] > offsets[i]:
                     mine = slice(offsets[i], offsets[i + 1])
                     dropped[mine] = np.isin(lines[mine], listed.values.to_numpy())
-
-            characters = ((words.data & 0xC0) != 0x80) & ~w.SEPARATOR[words.data]
-            columns = [
-                batch.column("doc").slice(low, n),
-                pa.array(words.counts),
-                pa.array(w.per_text(characters, words.bounds)),
-                pa.array(w.per_text(_SYMBOL[words.data], words.bounds)),
-                pa.array(np.bincount(line_text[repeat_line], minlength=n)),
-                pa.array(w.per_text(_repeated_words(words), words.offsets)),
-                pa.array(np.bincount(line_text[dropped], line_words[dropped], minlength=n).astype(np.int64)),
-            ]
-            if with_text:
-                columns.append(_without(words, line_starts[dropped], line_ends[dropped]))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", *_COUNTS, "rest"][: len(columns)])
+            rest = _without(words, starts[dropped], ends[dropped])
+            yield pa.RecordBatch.from_arrays([batch.column("judged").slice(low, high - low), rest], names=["judged", "rest"])
 
 
 def _without(words: w.Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -158,39 +181,34 @@ def _without(words: w.Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     )
 
 
-def judge_documents(docs: DataFrame, host: str = "source", with_text: bool = True) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", with_text: bool = True, only_kept: bool = False) -> DataFrame:
     """Every document as the struct ``doc``, with its measures and verdict.
 
     ``base_failed``: fewer than 20 words, or more than 30% of the words in
     8-word windows that the text repeats. ``n_common_words``: words in lines
     that are removed because many documents of the host have them; ``rest`` is
-    the text without these lines.
-    ``kept`` is false for documents that fail the base rules and for depleted
-    ones, whose other lines hold fewer than 20 words. NULL and empty texts
-    have no words and fail; documents with a NULL host form a host of their
-    own; repeated rows are judged alike; columns other than ``text`` and the
-    host may have any names."""
-    common = common_lines(docs, host).withColumnsRenamed({"host": "common_host", "text_hash": "common_text"})
+    the text without these lines, left out together with the text unless
+    ``with_text``. ``kept`` is false for documents that fail the base rules and
+    for depleted ones, whose other lines hold fewer than 20 words;
+    ``only_kept`` leaves these out. NULL and empty texts have no words and
+    fail; documents with a NULL host form a host of their own; repeated rows
+    are judged alike; columns other than ``text`` and the host may have any
+    names."""
+    judged = judge_texts(docs, host)
+    verdict = [*_COUNTS, "n_common_words", "base_failed", "kept"]
     rows = docs.select(
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns if with_text or c != "text")).alias("doc"),
-        docs["text"].cast("string").alias("text"),
-        docs[host].cast("string").alias("host"),
-    )
-    same = F.col("host").eqNullSafe(F.col("common_host")) & (F.xxhash64("text") == F.col("common_text"))
-    rows = rows.join(common, same, "left")
-    measures = ", ".join(f"{c} long" for c in _COUNTS) + ", rest string" * with_text
-    failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
-    return (
-        rows.select("doc", "text", "common")
-        .mapInArrow(partial(_judge, with_text), schema_of(rows, "doc", measures))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_common_words") >= MIN_WORDS))
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns if with_text or c != "text")).alias("doc"), *_text_key(docs["text"], docs[host])
     )
+    joined = _join_texts(rows, judged.where("kept") if only_kept else judged, "inner")
+    if not with_text:
+        return joined.select("doc", *verdict)
+    parts = joined.select(F.struct("doc", *verdict).alias("judged"), F.col("doc.text").cast("string").alias("text"), "common")
+    return parts.mapInArrow(_remove_lines, schema_of(parts, "judged", "rest string")).select("judged.*", "rest")
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, without the lines that are common on their
     host. Columns as in ``docs``; ``n_chars``, if there, is counted anew."""
-    judged = judge_documents(docs, host).where("kept")
+    judged = judge_documents(docs, host, only_kept=True)
     anew = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
     return judged.select(*(anew.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
