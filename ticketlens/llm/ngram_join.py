@@ -7,7 +7,9 @@ the threshold, and no link is lost:
 
 1. Two similar documents of similar size differ in few n-grams. Deal the
    columns of the matrix into more groups than that, and the documents must
-   agree in a whole group. Documents with an equal group are candidates.
+   agree in a whole group. Documents with an equal group are candidates. Most
+   already hang together by a few of their groups; all other groups then only
+   link what these have left apart.
 2. Candidates that hang together form a block. Large blocks are cut into
    tiles by size, and tiles too different in size are never compared.
 3. In each block, overlap counts are accumulated over slices of columns, and
@@ -23,18 +25,24 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
-from ticketlens.llm.exchange import bucket_count, bucket_of, pack, unpack
+from ticketlens.llm.exchange import bucket_count, bucket_of, pack, schema_of, unpack
 from ticketlens.sources.sinks import stored
 from ticketlens.operators.components import connected_components
 
 NGRAM = 4
 THRESHOLD = 85  # per cent
-#: Documents of a block that one task compares with each other.
-TILE = 2000
+#: Documents of a tile, and their n-grams. A task compares two tiles at most.
+TILE = 1000
+TILE_NGRAMS = 1 << 20
+#: Groups per document that link most candidates.
+FIRST_GROUPS = 4
+#: Rows of a block whose links are looked at together.
+_STRIP = 256
 _COLUMNS = 4096
 
 
@@ -64,16 +72,19 @@ def _sets(texts: pa.Array, ngram: int) -> Iterator[tuple[int, np.ndarray]]:
 def _describe(ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
+        signatures = [b""] * len(batch)
         for row, grams in _sets(batch.column("text"), ngram):
             sizes[row], sums[row] = len(grams), w.mix(grams).sum()
+            signatures[row] = np.unique(np.concatenate(list(_signatures(grams, threshold)))).tobytes()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(sizes),
                 pa.array(sums.view(np.int64)),
-                pa.array(np.searchsorted(_size_limits(threshold), sizes)),
+                pa.array(np.searchsorted(_size_limits(threshold), sizes).astype(np.int32)),
+                pa.array(signatures, pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "set_hash", "size_class"],
+            names=["doc_id", "n_shingles", "set_hash", "size_class", "signatures"],
         )
 
 
@@ -108,29 +119,25 @@ def _signatures(grams: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
         yield mixed[: size - -(-size * threshold // 100) + 1]
 
 
-def _deal_signatures(
-    buckets: int, ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
-        rows, found = [], []
-        for row, grams in _sets(batch.column("text"), ngram):
-            for signatures in _signatures(grams, threshold):
-                rows.append(np.full(len(signatures), ids[row]))
-                found.append(signatures)
-        if found:
-            keys, docs = np.concatenate(found), np.concatenate(rows)
-            order = np.lexsort((docs, keys))
-            keys, docs = keys[order], docs[order]
-            first = np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0
-            # Within the batch, documents with equal groups are linked to the
-            # first, and only that one goes on: no group grows with its copies.
-            leader = docs[np.flatnonzero(first)[np.cumsum(first) - 1]]
-            links = np.unique(np.stack([leader[~first], docs[~first]]), axis=1)
-            yield pack(bucket_of(keys[first], buckets), key=keys[first], doc=docs[first], other=docs[first])
-            if links.size:
-                where = bucket_of(w.mix(links[1]), buckets)
-                yield pack(where, key=np.zeros(links.shape[1], np.uint64), doc=links[0], other=links[1])
+        packed = batch.column("signatures")
+        keys = np.frombuffer(b"".join(packed.to_pylist()), np.uint64)
+        docs = np.repeat(batch.column("label").to_numpy(), pc.binary_length(packed).to_numpy() // 8)
+        if not len(keys):
+            continue
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        first = np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0
+        # Within the batch, documents with equal groups are linked to the
+        # first, and only that one goes on: no group grows with its copies.
+        leader = docs[np.flatnonzero(first)[np.cumsum(first) - 1]]
+        apart = leader != docs
+        links = np.unique(np.stack([leader[apart], docs[apart]]), axis=1)
+        yield pack(bucket_of(keys[first], buckets), key=keys[first], doc=docs[first], other=docs[first])
+        if links.size:
+            where = bucket_of(w.mix(links[1]), buckets)
+            yield pack(where, key=np.zeros(links.shape[1], np.uint64), doc=links[0], other=links[1])
 
 
 def _candidates(table: pa.Table) -> pa.Table:
@@ -169,50 +176,57 @@ def _count_overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each two sets share: the product of the incidence
     matrix and its transpose, accumulated over slices of its columns."""
     sizes = [len(s) for s in sets]
-    grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    _, column, uses = np.unique(grams, return_inverse=True, return_counts=True)
-    shared = uses > 1
-    number = np.cumsum(shared) - 1
-    rows, column = rows[shared[column]], number[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
+    grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    order = np.argsort(grams)
+    grams, rows = grams[order], rows[order]
+    new = np.diff(grams, prepend=grams[:1] + np.uint64(1)) != 0
+    shared = ~new
+    shared[:-1] |= ~new[1:]
+    rows, column = rows[shared], np.cumsum(new[shared]) - 1
+    columns = int(column[-1]) + 1 if len(column) else 0
     total = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(shared.sum()), _COLUMNS):
+    for low in range(0, columns, _COLUMNS):
         part = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
-        dense = np.zeros((len(sets), min(_COLUMNS, int(shared.sum()) - low)), np.float32)
+        dense = np.zeros((len(sets), min(_COLUMNS, columns - low)), np.float32)
         dense[rows[part], column[part] - low] = 1
-        total += dense @ dense.T
-    return total.astype(np.int64)
+        for top in range(0, len(sets), _STRIP):
+            total[top : top + _STRIP] += dense[top : top + _STRIP] @ dense.T
+    return total
+
+
+def _linked(overlap: np.ndarray, sizes: np.ndarray, side: np.ndarray, threshold: int) -> np.ndarray:
+    """Which documents of a block are linked, strip by strip."""
+    linked = np.zeros(overlap.shape, bool)
+    for top in range(0, len(sizes), _STRIP):
+        rows = slice(top, top + _STRIP)
+        both = overlap[rows].astype(np.int64)
+        linked[rows] = 100 * both >= threshold * (sizes[rows, None] + sizes - both)
+        if side.any():  # a block of two tiles: pairs within a tile belong to another block
+            linked[rows] &= side[rows, None] != side
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def _compare(threshold: int, table: pa.Table) -> pa.Table:
     """Links within each block: per document the number of documents it is
     linked to and the smallest document of its part of the block."""
     blocks = table.column("block").to_numpy()
-    order = np.argsort(blocks, kind="stable")
-    table = table.take(pa.array(order))
+    order = np.lexsort((table.column("doc_id").to_numpy(), blocks))
     blocks = blocks[order]
-    ids, right = table.column("doc_id").to_numpy(), table.column("right").to_numpy()
-    copies = table.column("copies").to_numpy()
-    grams = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
+    ids, right = table.column("doc_id").to_numpy()[order], table.column("right").to_numpy()[order]
+    copies, packed = table.column("copies").to_numpy()[order], table.column("grams").combine_chunks()
     heads = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
     found: list[tuple[np.ndarray, ...]] = []
     for low, high in zip(heads, np.append(heads[1:], len(blocks))):
-        sizes = np.array([len(g) for g in grams[low:high]])
-        overlap = _count_overlaps(grams[low:high])
-        linked = 100 * overlap >= threshold * (sizes[:, None] + sizes[None, :] - overlap)
-        np.fill_diagonal(linked, False)
-        side = right[low:high]
-        if side.any():  # a block of two tiles: pairs within a tile belong to another block
-            linked &= side[:, None] != side[None, :]
-        links = linked @ copies[low:high]
+        sets = [np.frombuffer(packed[i].as_buffer(), np.uint64) for i in order[low:high].tolist()]
+        sizes = np.array([len(s) for s in sets])
+        linked = _linked(_count_overlaps(sets), sizes, right[low:high], threshold)
+        a, b = np.nonzero(linked)
+        some = np.unique(a)
         label = ids[low:high].copy()
-        while True:
-            near = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (near == label).all():
-                break
-            label = near
-        some = links > 0
+        root, node = _forest(label[a], label[b])
+        label[np.searchsorted(label, node)] = root
+        links = np.bincount(a, copies[low:high][b], minlength=high - low).astype(np.int64)
         found.append((ids[low:high][some], label[some], links[some]))
     doc, root, links = map(np.concatenate, zip(*found))
     return pa.table({"doc": doc, "root": root, "links": links})
@@ -231,14 +245,14 @@ def _grams(ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _with_blocks(members: DataFrame) -> DataFrame:
-    """Say in which blocks each document is compared. A cluster of up to TILE
-    documents is one block. Others are cut into tiles by size class, and each
-    tile meets the tiles of its own and the neighbouring classes."""
-    per_class = members.groupBy("cluster", "size_class").agg(F.count(F.lit(1)).alias("n"))
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    """Say in which blocks each document is compared. A cluster that fits a
+    tile is one block. Others are cut into tiles by size class, and each tile
+    meets the tiles of its own and the neighbouring classes."""
+    per_class = members.groupBy("cluster", "size_class").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("ngrams"))
+    tiles = F.ceil(F.greatest(F.col("n") / TILE, F.col("ngrams") / TILE_NGRAMS)).cast("int")
     clusters = stored(
         per_class.groupBy(F.col("cluster").alias("of"))
-        .agg(F.sum("n").alias("size"), F.map_from_entries(F.collect_list(F.struct("size_class", tiles))).alias("tiles"))
+        .agg(F.sum("n").alias("size"), F.sum("ngrams").alias("ngrams"), F.map_from_entries(F.collect_list(F.struct("size_class", tiles))).alias("tiles"))
         .where("size > 1"),
         "ngram-clusters",
     )
@@ -260,7 +274,26 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     )
     whole = F.array(F.struct(F.xxhash64("cluster").alias("block"), F.lit(0).alias("right")))
     joined = members.join(clusters, F.col("cluster") == F.col("of"))
-    return joined.select("doc_id", "copies", F.when(F.col("size") <= TILE, whole).otherwise(cut).alias("blocks"))
+    small = (F.col("size") <= TILE) & (F.col("ngrams") <= TILE_NGRAMS)
+    return joined.select("doc_id", "copies", F.when(small, whole).otherwise(cut).alias("blocks"))
+
+
+def _candidate_clusters(distinct: DataFrame, buckets: int) -> DataFrame:
+    """Add to the distinct sets the ``cluster`` of candidates that hang
+    together. A few groups of each document link most of them; with all groups,
+    only documents of different clusters give new links."""
+
+    def links(labelled: DataFrame) -> DataFrame:
+        dealt = labelled.mapInArrow(partial(_deal_signatures, buckets), "bucket int, key binary, doc binary, other binary")
+        return dealt.groupBy("bucket").applyInArrow(_candidates, "a long, b long")
+
+    few = distinct.select(F.col("doc_id").alias("label"), F.substring("signatures", 1, 8 * FIRST_GROUPS).alias("signatures"))
+    near = connected_components(links(few)).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    labelled = stored(distinct.join(near, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "ngram-labels")
+    rest = connected_components(links(labelled.select("label", "signatures"))).select(F.col("node").alias("label"), "component")
+    return stored(
+        labelled.drop("signatures").join(rest, "label", "left").withColumn("cluster", F.coalesce("component", "label")), "ngram-clustered"
+    )
 
 
 def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, threshold: int = THRESHOLD) -> DataFrame:
@@ -275,31 +308,27 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, thr
     unique and not NULL; other columns are ignored."""
     slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     info = stored(
-        slim.mapInArrow(partial(_describe, ngram, threshold), "doc_id long, n_shingles long, set_hash long, size_class long"), "ngram-sets"
+        slim.mapInArrow(
+            partial(_describe, ngram, threshold), "doc_id long, n_shingles long, set_hash long, size_class int, signatures binary"
+        ),
+        "ngram-sets",
     )
     same = ["n_shingles", "set_hash"]
     sets = stored(
-        info.where("n_shingles > 0")
-        .groupBy(*same)
-        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("size_class").cast("int").alias("size_class")),
+        info.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
         "ngram-distinct-sets",
     )
-    buckets = bucket_count(slim)
-    candidates = (
-        slim.mapInArrow(partial(_deal_signatures, buckets, ngram, threshold), "bucket int, key binary, doc binary, other binary")
-        .groupBy("bucket")
-        .applyInArrow(_candidates, "a long, b long")
+    distinct = stored(
+        info.select("doc_id", "size_class", "signatures").join(sets.withColumnRenamed("first_id", "doc_id"), "doc_id"), "ngram-members"
     )
-    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = sets.withColumnRenamed("first_id", "doc_id").join(clusters, "doc_id")
-    blocks = stored(_with_blocks(stored(members, "ngram-members")), "ngram-blocks")
+    blocks = stored(_with_blocks(_candidate_clusters(distinct, bucket_count(slim))), "ngram-blocks")
     member = F.struct("copies", "blocks", "doc_id").alias("member")
-    tasks = blocks.count() // 500 + 1
+    tasks = (blocks.agg(F.sum(F.size("blocks")).alias("n")).first()["n"] or 0) // 500 + 1
     compared = stored(
         # The blocks grow with the corpus; joined by sorting, they do at any size.
         slim.join(blocks.hint("merge"), "doc_id")
         .select(member, "text")
-        .mapInArrow(partial(_grams, ngram), f"member {blocks.select(member).schema['member'].dataType.simpleString()}, grams binary")
+        .mapInArrow(partial(_grams, ngram), schema_of(blocks.select(member), "member", "grams binary"))
         .select("member.doc_id", "member.copies", F.inline("member.blocks"), "grams")
         .groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)))
         .applyInArrow(lambda table: _compare(threshold, table), "doc long, root long, links long"),
@@ -323,5 +352,5 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, thr
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, threshold: int = THRESHOLD) -> DataFrame:
     """The documents without those that have a similar one with a smaller
     key, directly or through others."""
-    joined = join_by_ngrams(docs, key, ngram, threshold).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(stored(joined, "ngram-kept"), F.col(key) == F.col("_kept"), "left_semi")
+    kept = stored(join_by_ngrams(docs, key, ngram, threshold).where("doc_id = component_id").select("doc_id"), "ngram-kept")
+    return docs.join(kept, docs[key] == kept["doc_id"], "left_semi")
