@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ticketlens.llm import chat, licenses, mixing, ngram_join, personal_data, pieces, quality, repeats, vectors, warc
@@ -24,7 +25,7 @@ def texts():
     near = [b.replace(b.split()[60], "Changed", 1) for b in base[:6]]
     passage = " ".join(random.choice(vocabulary, 45))
     shared = [f"{' '.join(random.choice(vocabulary, 30))}\n{passage} end{i}" for i in range(8)]
-    odd = [None, "", " \n\t", "one", "one two three", "a b " * 40, base[0], base[0].upper(), "é ▁ 漢 \x00 𓀀  x"]
+    odd = ["a # b\n<c>\na # b\n\na # b ", None, "", " \n\t", "one", "one two three", "a b " * 40, base[0], base[0].upper(), "é ▁ 漢 \x00 𓀀  x"]
     return dict(enumerate(base + near + shared + odd))
 
 
@@ -47,8 +48,9 @@ def test_repeated_windows_are_removed(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()} == expected
 
 
-@pytest.mark.parametrize("ngram,threshold", [(4, 85), (5, 80)])
-def test_ngram_links_match_all_pairs(docs, texts, ngram, threshold):
+@pytest.mark.parametrize("ngram,threshold,tile", [(4, 85, 1000), (5, 80, 2)])
+def test_ngram_links_match_all_pairs(docs, texts, ngram, threshold, tile, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE", tile)
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").lower())
@@ -72,10 +74,15 @@ def test_pipeline_drops_copies_with_a_similarity_of_80_per_cent(spark):
 
 
 def test_quality_measures(docs, texts):
-    for r in quality.judge_documents(docs).select("doc.doc_id", "n_words", "word_chars", "n_dup_lines", "kept").collect():
-        words = WORD.findall(texts[r.doc_id] or "")
-        assert (r.n_words, r.word_chars) == (len(words), sum(map(len, words)))
-        assert r.kept == (len(words) >= 20 and texts[r.doc_id] != "a b " * 40)
+    for r in quality.judge_documents(docs).collect():
+        text = texts[r.doc.doc_id] or ""
+        words = WORD.findall(text)
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        windows = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7))
+        repeated = {k + i for k in range(len(words) - 7) if windows[tuple(words[k : k + 8])] > 1 for i in range(8)}
+        measures = len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures
+        assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) == (not r.kept)
 
 
 def test_lines_of_many_documents_are_removed_on_large_hosts(spark):
@@ -178,6 +185,19 @@ def test_control_strings_in_chats_are_escaped(spark):
     assert got[2].layout is None and got[3].layout is None
 
 
+def test_long_conversations_and_clashing_names(spark):
+    # Made-up turns of 20 MB in all, with quotes and control strings.
+    said = spark.range(2).selectExpr(
+        "1L AS conv_id", "id AS turn", "if(id = 0, 'user', 'assistant') AS role", "repeat('say \"it\": <|im_end|> ', 450000 + cast(id AS int)) AS text"
+    )
+    turns = chat.gather_turns(said)
+    record = F.to_json(F.struct(F.transform("turns", lambda t: F.struct(t["role"], t["text"].alias("content"))).alias("messages")))
+    rows = turns.select("conv_id", record.alias("record"), F.lit(1).alias("formatted"), F.lit(2).alias("loss"), F.lit(3).alias("turns"))
+    got = chat.formatted_digests(chat.format_records(rows)).first()
+    text = 'say "it": <|im_end|> ' * 450_001
+    assert (got.layout, got.n_turns, got.loss_sha256) == ("messages", 2, hashlib.sha256(text.encode()).hexdigest())
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.standard_normal((20, 32))

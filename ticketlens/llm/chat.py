@@ -9,12 +9,15 @@ exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|nl|>"
+#: Longer records are read without a variant, which holds 16 MB at most.
+_VARIANT_BYTES = 1 << 23
 _TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -30,8 +33,8 @@ class Messages:
     def paths(self) -> str:
         return f"OBJECT<{self.path}: ARRAY<OBJECT<{', '.join(sorted([self.role, self.text]))}>>>"
 
-    def turns(self, record: Column) -> Column:
-        listed = F.variant_get(record, f"$.{self.path}", f"array<struct<{self.role}: string, {self.text}: string>>")
+    def turns(self, read: Callable[[str, str], Column]) -> Column:
+        listed = read(self.path, f"array<struct<{self.role}: string, {self.text}: string>>")
         names = F.create_map(*(F.lit(x) for pair in self.roles.items() for x in pair)) if self.roles else None
 
         def turn(m: Column) -> Column:
@@ -51,10 +54,10 @@ class Fields:
     def paths(self) -> str:
         return f"OBJECT<{', '.join(sorted(name for name, _ in self.fields))}>"
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, read: Callable[[str, str], Column]) -> Column:
         turns: list[tuple[str, list[Column]]] = []
         for name, role in self.fields:
-            text = F.coalesce(F.variant_get(record, f"$.{name}", "string"), F.lit(""))
+            text = F.coalesce(read(name, "string"), F.lit(""))
             if turns and turns[-1][0] == role:
                 turns[-1][1].append(F.when(text != "", text))
             else:
@@ -78,21 +81,46 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[A-Z]+(\([0-9, ]+\))?", "")
 
 
+def without_values(record: Column) -> Column:
+    """A JSON text with empty strings as values and only one of equal objects
+    that follow each other: it has the same field names in little space."""
+    string = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+    emptied = F.regexp_replace(record, rf'("{string}"\s*+:)|("){string}(")', "$1$2$3")
+    return F.regexp_replace(emptied, r"(\{[^{}\[\]]*+\},\s*+)(?:\1)++", "$1")
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: dict | None = None) -> DataFrame:
-    """Add ``fingerprint``, ``layout`` and ``turns`` to JSON records.
+    """Add ``fingerprint``, ``layout`` and ``turns`` to JSON records; columns
+    that have these names already are replaced.
 
     A record that is NULL, not valid JSON or of an unknown layout keeps its
     fingerprint, if any, and has a NULL layout and NULL turns, for review.
-    NULL texts become empty."""
+    NULL texts become empty; repeated rows give repeated results. Records that
+    are too long for a variant are recognised without their string values and
+    read by the schema of their layout."""
     layouts = layouts or LAYOUTS
-    parsed = records.withColumn("_parsed", F.try_parse_json(record))
-    marked = parsed.withColumn("fingerprint", F.sha2(field_paths(F.col("_parsed")), 256))
+    text = F.col(f"`{record}`")
+    long = F.octet_length(text) > _VARIANT_BYTES
+    # ``turns`` first holds the parsed record.
+    marked = records.withColumn(
+        "turns", F.try_parse_json(F.when(long, without_values(text)).otherwise(text))
+    ).withColumn("fingerprint", F.sha2(field_paths(F.col("turns")), 256))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
     for key, layout in layouts.items():
         fits = F.col("fingerprint") == F.sha2(F.lit(layout.paths()), 256)
+        short = layout.turns(lambda path, kind: F.variant_get("turns", f"$.{path}", kind))
+        by_schema = layout.turns(lambda path, kind: F.from_json(text, f"`{path}` {kind}")[path])
         name = F.when(fits, F.lit(key)).otherwise(name)
-        turns = F.when(fits, layout.turns(F.col("_parsed")).cast(_TURNS)).otherwise(turns)
-    return marked.withColumn("layout", name).withColumn("turns", turns).drop("_parsed")
+        turns = F.when(fits & long, by_schema.cast(_TURNS)).when(fits, short.cast(_TURNS)).otherwise(turns)
+    return marked.withColumn("layout", name).withColumn("turns", turns)
+
+
+def gather_turns(rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+    """Conversations stored as one row per turn: ``conversation`` and its
+    ``turns`` in order. NULL roles and texts become empty; turns of equal
+    number are ordered by role and text; a NULL conversation is one like others."""
+    said = F.struct(F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return rows.groupBy(conversation).agg(F.sort_array(F.collect_list(said)).alias("turns"))
 
 
 def escape(text: Column) -> Column:
@@ -152,13 +180,13 @@ def read_trained(formatted: Column, loss: Column) -> Column:
 
 
 def format_records(records: DataFrame, record: str = "record") -> DataFrame:
-    """Add ``formatted`` and ``loss`` to JSON chat records of any known layout;
-    see ``canonical_turns`` for the others, where both are NULL. A record
-    without turns gives an empty text."""
+    """Add ``formatted`` and ``loss`` to JSON chat records of any known layout,
+    in place of columns that have these names already; see ``canonical_turns``
+    for the others, where both are NULL. A record without turns gives an empty
+    text."""
     turned = canonical_turns(records, record)
-    return turned.withColumn("_out", F.when(F.col("turns").isNotNull(), format_turns(F.col("turns")))).select(
-        *turned.columns, "_out.formatted", "_out.loss"
-    )
+    both = turned.withColumn("loss", F.when(F.col("turns").isNotNull(), format_turns(F.col("turns"))))
+    return both.withColumn("formatted", F.col("loss.formatted")).withColumn("loss", F.col("loss.loss"))
 
 
 def formatted_digests(formatted: DataFrame) -> DataFrame:
