@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions import clean_flag, clean_name
+from ticketlens.functions import clean_date, clean_flag, clean_hours, clean_int, clean_name
 from ticketlens.operators.cleaning import clean_columns
 from ticketlens.schema import CLEAN_COLUMNS
 
@@ -63,6 +63,30 @@ def quarantine_bad_values(
     )
 
 
+#: Readable forms per column that the cleaning rejects, and what they become.
+REPAIRS = {
+    "date": [(r"(\d{2})/(\d{2})/(\d{4})", "$3-$1-$2"), (r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3")],
+    "jira_ticket_id": [(r"TCK-(\d+)", "$1")],
+    "num_hours": [(r"~(\d+(?:\.\d+)?)", "$1"), (r"(\d+(?:\.\d+)?)h", "$1"), (r"(\d+),(\d+)", "$1.$2")],
+}
+_READERS = {"date": clean_date, "jira_ticket_id": clean_int, "num_hours": clean_hours}
+
+
+def repair_bad_values(raw: DataFrame) -> DataFrame:
+    """Every distinct value that the cleaning can't read, with its number of
+    rows and a ``repaired_value`` that it can, NULL where none is known. Each
+    repair is cleaned again and kept only if that succeeds."""
+    values = quarantine_bad_values(raw).groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    repaired = F.lit(None).cast("string")
+    for column, forms in REPAIRS.items():
+        for form, becomes in forms:
+            whole = rf"^\s*{form}\s*$"
+            found = F.regexp_replace("raw_value", whole, becomes)
+            fits = (F.col("column_name") == column) & F.col("raw_value").rlike(whole) & _READERS[column](found).isNotNull()
+            repaired = F.when(fits, found).otherwise(repaired)
+    return values.withColumn("repaired_value", repaired)
+
+
 def flag_value_profile(raw: DataFrame) -> DataFrame:
     """Every raw spelling of the done flag, its row count and clean value."""
     return (
@@ -121,6 +145,7 @@ __all__ = [
     "count_unique",
     "column_null_profile",
     "quarantine_bad_values",
+    "repair_bad_values",
     "flag_value_profile",
     "engineer_name_variants",
     "repo_entry_anomalies",

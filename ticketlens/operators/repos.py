@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions import entries_of
+from ticketlens.functions import entries_of, roster_key
 from ticketlens.operators.effort import month_of
 from ticketlens.operators.questions import repo_entries
 from ticketlens.schema import REPO_CODES
@@ -134,3 +134,23 @@ def repo_first_contribution(clean: DataFrame) -> DataFrame:
         .groupBy("engineer", "repo")
         .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("entries"))
     )
+
+
+def repo_bus_factor(clean: DataFrame) -> DataFrame:
+    """Per repository: its engineers, its lines, and the smallest number of
+    engineers who wrote half of them together. The running sums go over one
+    row per engineer and repository."""
+    named = clean.where(F.col("engineer").isNotNull()).withColumn("person", roster_key("engineer"))
+    written = repo_entries(named, "person").groupBy("repo", "person").agg(F.sum("lines").alias("lines"))
+    most_first = Window.partitionBy("repo").orderBy(F.col("lines").desc(), "person").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = written.select(
+        "repo",
+        "lines",
+        F.coalesce(F.sum("lines").over(most_first), F.lit(0)).alias("before"),
+        F.sum("lines").over(Window.partitionBy("repo")).alias("total"),
+    )
+    return ranked.groupBy("repo").agg(
+        F.count(F.lit(1)).alias("engineers"),
+        F.sum("lines").alias("total_lines"),
+        F.count_if(2 * F.col("before") < F.col("total")).alias("bus_factor"),
+    )

@@ -4,7 +4,7 @@ so the joins see one row per initiative (or initiative and day)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.operators.effort import month_of
@@ -80,3 +80,24 @@ def revenue_within_initiative_window(clean: DataFrame, initiatives: DataFrame) -
         F.sum(F.when(dated & ~inside, F.col("revenue"))).alias("out_of_window"),
         F.sum(F.when(~dated, F.col("revenue"))).alias("undated"),
     )
+
+
+def initiative_revenue_per_hour(clean: DataFrame, initiatives: DataFrame) -> DataFrame:
+    """Revenue, hours and revenue per hour of every catalog initiative. Names
+    match without regard to case and surrounding spaces. A ticket row gives its
+    hours once to each initiative it has elements for."""
+    key = lambda name: F.lower(F.trim(name))
+    names = F.array_distinct(F.transform("KPIs", lambda k: key(k["initiative"])))
+
+    def revenue(name: Column) -> Column:
+        own = F.filter("KPIs", lambda k: (key(k["initiative"]) == name) & k["new_revenue"].isNotNull())
+        return F.when(F.size(own) > 0, F.aggregate(own, F.lit(0.0), lambda total, k: total + k["new_revenue"]))
+
+    earned = clean.select("num_hours", F.inline(F.transform(names, lambda n: F.struct(n.alias("name"), revenue(n).alias("revenue")))))
+    totals = earned.groupBy("name").agg(F.sum("revenue").alias("total_revenue"), F.sum("num_hours").alias("total_hours"))
+    return initiatives.join(totals, key(F.col("initiative")) == F.col("name"), "left").select(
+        "initiative",
+        "total_revenue",
+        "total_hours",
+        F.when(F.col("total_hours") != 0, F.col("total_revenue") / F.col("total_hours")).alias("revenue_per_hour"),
+    )
