@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.sources.sinks import stored
+from ticketlens.sources.sinks import discard, stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -38,16 +38,17 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             "components",
         )
         if members is None:
-            members = merged.select("node", F.col("into").alias("at"))
+            members = stored(merged.select("node", F.col("into").alias("at")), "components")
         else:
             step = merged.select(F.col("node").alias("at"), "into")
-            members = stored(
+            last, members = members, stored(
                 members.join(step, "at", "left").select("node", F.coalesce("into", "at").alias("at")),
                 "components",
             )
+            discard(last)
         left = merged.select(F.col("node").alias("a"), F.col("into").alias("new_a"))
         right = merged.select(F.col("node").alias("b"), F.col("into").alias("new_b"))
-        edges = stored(
+        last, edges = edges, stored(
             edges.join(left, "a")
             .join(right, "b")
             .where(F.col("new_a") != F.col("new_b"))
@@ -55,5 +56,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .distinct(),
             "components",
         )
+        discard(last, merged)
     smallest = stored(members.groupBy("at").agg(F.min("node").alias("component")), "components")
     return members.join(smallest, "at").select("node", "component")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders that this process has written, by the table read back from them.
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data: the
     session's ``spark.checkpoint.dir``, else the checkpoint folder already set
@@ -56,7 +61,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(setting)
         else:
             spark.conf.set(setting, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _stored_in[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this run, once nothing that is
+    still to be computed reads them. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _stored_in.pop(table, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> str:
