@@ -37,7 +37,8 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the bytes of its entries' columns."""
+    """One row per bucket, with the bytes of its entries' columns. A column
+    without entries stays empty."""
     small = buckets.max(initial=0) < 1 << 16
     order = np.argsort(buckets.astype(np.uint16) if small else buckets, kind="stable")
     dealt = buckets[order]
@@ -46,7 +47,10 @@ def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     packed = [pa.array(dealt[heads].astype(np.int32))]
     for values in columns.values():
         offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
-        data = np.ascontiguousarray(values[order])
+        if len(values):
+            data = np.ascontiguousarray(values[order])
+        else:
+            data, offsets = values, np.zeros_like(offsets)
         packed.append(
             pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(heads), [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import words as w
 from ticketlens.llm.exchange import bucket_count, bucket_of, pack, schema_of, unpack
-from ticketlens.sources.sinks import stored
+from ticketlens.sources.sinks import discard, stored
 from ticketlens.operators.components import connected_components
 
 NGRAM = 4
@@ -134,18 +134,18 @@ def _deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         leader = docs[np.flatnonzero(first)[np.cumsum(first) - 1]]
         apart = leader != docs
         links = np.unique(np.stack([leader[apart], docs[apart]]), axis=1)
-        yield pack(bucket_of(keys[first], buckets), key=keys[first], doc=docs[first], other=docs[first])
+        yield pack(bucket_of(keys[first], buckets), key=keys[first], doc=docs[first], other=docs[:0])
         if links.size:
             where = bucket_of(w.mix(links[1]), buckets)
-            yield pack(where, key=np.zeros(links.shape[1], np.uint64), doc=links[0], other=links[1])
+            yield pack(where, key=keys[:0], doc=links[0], other=links[1])
 
 
 def _candidates(table: pa.Table) -> pa.Table:
     """Links of documents with an equal column group to the first of them."""
-    keys, docs, others = unpack(table, "key", np.uint64), unpack(table, "doc", np.int64), unpack(table, "other", np.int64)
-    linked = docs != others
-    a, b = docs[linked], others[linked]
-    keys, docs = keys[~linked], docs[~linked]
+    entries = pc.equal(pc.binary_length(table.column("other")), 0)
+    links, table = table.filter(pc.invert(entries)), table.filter(entries)
+    a, b = unpack(links, "doc", np.int64), unpack(links, "other", np.int64)
+    keys, docs = unpack(table, "key", np.uint64), unpack(table, "doc", np.int64)
     order = np.argsort(keys, kind="stable")
     keys, docs = keys[order], docs[order]
     heads = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0)
@@ -278,8 +278,8 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     return joined.select("doc_id", "copies", F.when(small, whole).otherwise(cut).alias("blocks"))
 
 
-def _candidate_clusters(distinct: DataFrame, buckets: int) -> DataFrame:
-    """Add to the distinct sets the ``cluster`` of candidates that hang
+def _candidate_clusters(marked: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
+    """Add to the distinct ``sets`` the ``cluster`` of candidates that hang
     together. A few groups of each document link most of them; with all groups,
     only documents of different clusters give new links."""
 
@@ -287,13 +287,13 @@ def _candidate_clusters(distinct: DataFrame, buckets: int) -> DataFrame:
         dealt = labelled.mapInArrow(partial(_deal_signatures, buckets), "bucket int, key binary, doc binary, other binary")
         return dealt.groupBy("bucket").applyInArrow(_candidates, "a long, b long")
 
-    few = distinct.select(F.col("doc_id").alias("label"), F.substring("signatures", 1, 8 * FIRST_GROUPS).alias("signatures"))
-    near = connected_components(links(few)).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-    labelled = stored(distinct.join(near, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "ngram-labels")
-    rest = connected_components(links(labelled.select("label", "signatures"))).select(F.col("node").alias("label"), "component")
-    return stored(
-        labelled.drop("signatures").join(rest, "label", "left").withColumn("cluster", F.coalesce("component", "label")), "ngram-clustered"
-    )
+    few = marked.select(F.col("doc_id").alias("label"), F.substring("signatures", 1, 8 * FIRST_GROUPS).alias("signatures"))
+    near = connected_components(links(few.join(sets, F.col("label") == F.col("doc_id"), "left_semi")))
+    near = near.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    labelled = stored(sets.join(near, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "ngram-labels")
+    rest = connected_components(links(marked.select("doc_id", "signatures").join(labelled, "doc_id").select("label", "signatures")))
+    rest = rest.select(F.col("node").alias("label"), "component")
+    return stored(labelled.join(rest, "label", "left").withColumn("cluster", F.coalesce("component", "label")), "ngram-clustered")
 
 
 def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, threshold: int = THRESHOLD) -> DataFrame:
@@ -307,21 +307,23 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, thr
     or NULL has an empty set and no links. ``key`` must be a whole number,
     unique and not NULL; other columns are ignored."""
     slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    info = stored(
+    marked = stored(
         slim.mapInArrow(
             partial(_describe, ngram, threshold), "doc_id long, n_shingles long, set_hash long, size_class int, signatures binary"
         ),
-        "ngram-sets",
+        "ngram-signatures",
     )
+    info = stored(marked.drop("signatures"), "ngram-sets")
     same = ["n_shingles", "set_hash"]
     sets = stored(
-        info.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
+        info.where("n_shingles > 0")
+        .groupBy(*same)
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("size_class").alias("size_class")),
         "ngram-distinct-sets",
     )
-    distinct = stored(
-        info.select("doc_id", "size_class", "signatures").join(sets.withColumnRenamed("first_id", "doc_id"), "doc_id"), "ngram-members"
-    )
-    blocks = stored(_with_blocks(_candidate_clusters(distinct, bucket_count(slim))), "ngram-blocks")
+    clusters = _candidate_clusters(marked, sets, bucket_count(slim))
+    discard(marked)
+    blocks = stored(_with_blocks(clusters), "ngram-blocks")
     member = F.struct("copies", "blocks", "doc_id").alias("member")
     tasks = (blocks.agg(F.sum(F.size("blocks")).alias("n")).first()["n"] or 0) // 500 + 1
     compared = stored(
@@ -334,12 +336,12 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, thr
         .applyInArrow(lambda table: _compare(threshold, table), "doc long, root long, links long"),
         "ngram-links",
     )
-    component = connected_components(compared, "doc", "root").withColumnRenamed("node", "first_id")
-    links = compared.groupBy(F.col("doc").alias("first_id")).agg(F.sum("links").alias("links"))
-    known = stored(sets.join(component, "first_id", "left").join(links, "first_id", "left"), "ngram-components")
+    component = connected_components(compared, "doc", "root").withColumnRenamed("node", "doc_id")
+    links = compared.groupBy(F.col("doc").alias("doc_id")).agg(F.sum("links").alias("links"))
+    known = stored(sets.join(component, "doc_id", "left").join(links, "doc_id", "left"), "ngram-components")
     of_set = known.select(
         *same,
-        F.coalesce("component", "first_id").alias("component_id"),
+        F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     empty = info.where("n_shingles = 0").select(
