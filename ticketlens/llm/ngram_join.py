@@ -37,13 +37,13 @@ from ticketlens.operators.components import connected_components
 NGRAM = 4
 THRESHOLD = 85  # per cent
 #: Documents of a tile, and their n-grams. A task compares two tiles at most.
-TILE = 1000
+TILE = 2000
 TILE_NGRAMS = 1 << 20
 #: Groups per document that link most candidates.
 FIRST_GROUPS = 4
 #: Rows of a block whose links are looked at together.
 _STRIP = 256
-_COLUMNS = 4096
+_COLUMNS = 1024
 
 
 @cache
@@ -207,6 +207,22 @@ def _linked(overlap: np.ndarray, sizes: np.ndarray, side: np.ndarray, threshold:
     return linked
 
 
+def _parts(linked: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first document that each one reaches by links, and the number of
+    documents it is linked to, strip by strip."""
+    n = len(linked)
+    first, links = np.arange(n, dtype=np.int32), np.zeros(n, np.int64)
+    strips = [slice(top, top + _STRIP) for top in range(0, n, _STRIP)]
+    for rows in strips:
+        links[rows] = linked[rows] @ copies
+    while True:
+        near = np.concatenate([np.minimum(first[rows], np.where(linked[rows], first, n).min(axis=1)) for rows in strips])
+        near = near[near].astype(np.int32)
+        if (near == first).all():
+            return first, links
+        first = near
+
+
 def _compare(threshold: int, table: pa.Table) -> pa.Table:
     """Links within each block: per document the number of documents it is
     linked to and the smallest document of its part of the block."""
@@ -221,13 +237,9 @@ def _compare(threshold: int, table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(packed[i].as_buffer(), np.uint64) for i in order[low:high].tolist()]
         sizes = np.array([len(s) for s in sets])
         linked = _linked(_count_overlaps(sets), sizes, right[low:high], threshold)
-        a, b = np.nonzero(linked)
-        some = np.unique(a)
-        label = ids[low:high].copy()
-        root, node = _forest(label[a], label[b])
-        label[np.searchsorted(label, node)] = root
-        links = np.bincount(a, copies[low:high][b], minlength=high - low).astype(np.int64)
-        found.append((ids[low:high][some], label[some], links[some]))
+        first, links = _parts(linked, copies[low:high])
+        some = links > 0
+        found.append((ids[low:high][some], ids[low:high][first[some]], links[some]))
     doc, root, links = map(np.concatenate, zip(*found))
     return pa.table({"doc": doc, "root": root, "links": links})
 
