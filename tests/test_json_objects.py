@@ -3,6 +3,7 @@
 import pytest
 
 from ticketlens.functions.json import is_json_object
+from ticketlens.operators.feed import parse_payload
 from ticketlens.operators.components import connected_components
 
 
@@ -19,6 +20,10 @@ from ticketlens.operators.components import connected_components
         ('{"a":1},{"b":2}', False),
         ('{"a":1}] [{"b":1}', False),
         ("{'a':1}", False),
+        ("""{"a":'x'}""", False),
+        ("""{"a":1,'b':2}""", False),
+        ('{"a":"x\ty"}', False),
+        ('{"a":"it\'s \\"so\\" \\\\"}', True),
         ("[1]", False),
         ("null", False),
         ("", False),
@@ -30,6 +35,13 @@ def test_is_json_object(spark, text, valid):
     assert row[0] is valid
 
 
+def test_numbers_keep_their_text(spark):
+    text = '{"num_hours": 2.50, "jira_ticket_id":1e1, "ticket_description": "\\"num_hours\\": 7.0", "num_slack_messages": "3.0"}'
+    row = spark.createDataFrame([(text,)], "payload string").select(parse_payload("payload").alias("t")).first().t
+    assert (row.num_hours, row.jira_ticket_id, row.num_slack_messages) == ("2.50", "1e1", "3.0")
+    assert row.ticket_description == '"num_hours": 7.0'
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 120)] + [(7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

@@ -67,9 +67,12 @@ def narrow_kpis(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.transform(
         c,
-        lambda e: F.struct(
-            e.getField("initiative").alias("initiative"),
-            e.getField("new_revenue").cast("float").alias("new_revenue"),
+        lambda e: F.when(
+            e.isNotNull(),
+            F.struct(
+                e.getField("initiative").alias("initiative"),
+                e.getField("new_revenue").cast("float").alias("new_revenue"),
+            ),
         ),
     )
 

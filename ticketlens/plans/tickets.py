@@ -113,7 +113,7 @@ def ticket_questions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "revenue_by_engineer_initiative": questions.revenue_by_engineer_initiative(clean),
     }
     parts = [
-        df.select(F.lit(name).alias("question"), F.to_json(F.struct("*")).alias("answer"))
+        df.select(F.lit(name).alias("question"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer"))
         for name, df in answers.items()
     ]
     report = parts[0]
