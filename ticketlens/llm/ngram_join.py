@@ -7,9 +7,11 @@ the threshold, and no link is lost:
 
 1. Two similar documents of similar size differ in few n-grams. Deal the
    columns of the matrix into more groups than that, and the documents must
-   agree in a whole group. Documents with an equal group are candidates. Most
-   already hang together by a few of their groups; all other groups then only
-   link what these have left apart.
+   agree in some whole groups. Documents with an equal group are candidates.
+   As more than one group must be equal, each document can do without its
+   weakest: those that hold only n-grams of passages common in the corpus.
+   Most candidates already hang together by a few of their groups; all other
+   groups then only link what these have left apart.
 2. Candidates that hang together form a block. Large blocks are cut into
    tiles by size, and tiles too different in size are never compared.
 3. In each block, overlap counts are accumulated over slices of columns, and
@@ -41,6 +43,13 @@ TILE = 2000
 TILE_NGRAMS = 1 << 20
 #: Groups per document that link most candidates.
 FIRST_GROUPS = 4
+#: Most n-grams that are treated as common ones; they go to every task. The
+#: number has no influence on results, only on how many candidates there are.
+COMMON_NGRAMS = 1 << 19
+#: N-grams of a part of the corpus that is counted at once, and in how many of
+#: its documents an n-gram must be to count.
+_PART = 1 << 22
+_REPEATED = 3
 #: Rows of a block whose links are looked at together.
 _STRIP = 256
 _COLUMNS = 1024
@@ -69,13 +78,42 @@ def _sets(texts: pa.Array, ngram: int) -> Iterator[tuple[int, np.ndarray]]:
                 yield low + i, np.unique(grams[cuts[i] : cuts[i + 1]]) if count >= ngram else whole[i : i + 1]
 
 
-def _describe(ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_repeated(ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets = (grams for batch in batches for _, grams in _sets(batch.column("text"), ngram))
+    for first in sets:
+        part, size = [first], len(first)
+        while size < _PART and (grams := next(sets, None)) is not None:
+            part.append(grams)
+            size += len(grams)
+        grams, docs = np.unique(np.concatenate(part), return_counts=True)
+        often = docs >= _REPEATED
+        yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(docs[often])], names=["gram", "docs"])
+
+
+def _common_grams(texts: DataFrame, ngram: int) -> np.ndarray:
+    """The n-grams in most documents, sorted, at most ``COMMON_NGRAMS``."""
+    counted = texts.mapInArrow(partial(_count_repeated, ngram), "gram long, docs long")
+    counted = stored(
+        counted.groupBy("gram").agg(F.floor(F.log2(F.sum("docs"))).cast("int").alias("level")), "ngram-common"
+    )
+    room, lowest = COMMON_NGRAMS, 64
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = level
+    common = counted.where(F.col("level") >= lowest).select("gram").toArrow().column("gram").to_numpy()
+    discard(counted)
+    return np.sort(common.view(np.uint64))
+
+
+def _describe(ngram: int, threshold: int, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
         signatures = [b""] * len(batch)
         for row, grams in _sets(batch.column("text"), ngram):
             sizes[row], sums[row] = len(grams), w.mix(grams).sum()
-            signatures[row] = np.unique(np.concatenate(list(_signatures(grams, threshold)))).tobytes()
+            signatures[row] = np.unique(np.concatenate(list(_signatures(grams, common, threshold)))).tobytes()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -88,35 +126,43 @@ def _describe(ngram: int, threshold: int, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
-def _signatures(grams: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
+def _signatures(grams: np.ndarray, common: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
     """Hashes of column groups; similar sets have at least one in common.
 
     With a smaller set of at most ``limit`` n-grams, similar sets differ in at
     most ``differ`` of them, so of ``differ + 1 + spare`` groups at least
-    ``spare + 1`` are equal. Groups of a single n-gram or none are left out,
-    as they say little. A set with more than ``spare`` of these might have no
-    other equal group; it gives those of a single n-gram too. If more than
-    ``spare`` are empty, it also gives its smallest hashes, as many as must
+    ``spare + 1`` are equal. Put all groups in one order that depends only on
+    what they hold: the last equal one has ``spare`` equal ones before it, so
+    each set can leave out its first ``spare``. Empty groups come first, then
+    those of ``common`` n-grams only, then those of a single one; others are
+    never left out. A set with more than ``spare`` empty groups leaves out no
+    other, and gives single n-grams too, the common ones last, as many as must
     include one of any similar set's."""
     size = len(grams)
     limits = _size_limits(threshold)
     own = int(np.searchsorted(limits, size))
     mixed, short = w.mix(grams), False
+    often = np.zeros(size, bool)
+    if len(common):
+        often = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
     for size_class in {own, max(own - 1, 0)}:
         limit = int(limits[size_class])
         differ = limit * (100 - threshold) // threshold
-        spare = -(-differ // 8)
+        spare = -(-differ // 4)
         groups = differ + 1 + spare
         group = bucket_of(grams, groups)
         heads = np.flatnonzero(np.diff(group, prepend=-1))
-        full = np.diff(heads, append=size) > (1 if differ else 0)
-        if groups - int(full.sum()) > spare:
-            full[:] = True
-            short |= groups - len(heads) > spare
-        sums = np.add.reduceat(mixed, heads)[full]
-        yield w.mix(sums + w.mix(group[heads][full] + (size_class << 40)))
+        keys = w.mix(np.add.reduceat(mixed, heads) + w.mix(group[heads] + (size_class << 40)))
+        left = spare - (groups - len(heads))
+        if left > 0:
+            stays = ~np.logical_and.reduceat(often, heads)
+            several = np.diff(heads, append=size) > 1
+            first = np.lexsort((keys, several, stays))[:left]
+            keys = np.delete(keys, first[~(stays & several)[first]])
+        short |= left < 0
+        yield keys
     if short:
-        yield mixed[: size - -(-size * threshold // 100) + 1]
+        yield mixed[np.argsort(often, kind="stable")[: size - -(-size * threshold // 100) + 1]]
 
 
 def _deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +367,7 @@ def join_by_ngrams(docs: DataFrame, key: str = "doc_id", ngram: int = NGRAM, thr
     slim = docs.select(F.col(key).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = stored(
         slim.mapInArrow(
-            partial(_describe, ngram, threshold), "doc_id long, n_shingles long, set_hash long, size_class int, signatures binary"
+            partial(_describe, ngram, threshold, _common_grams(slim, ngram)), "doc_id long, n_shingles long, set_hash long, size_class int, signatures binary"
         ),
         "ngram-signatures",
     )
