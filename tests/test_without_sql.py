@@ -15,7 +15,7 @@ from ticketlens.operators import feed as feed_ops
 from ticketlens.operators.cleaning import clean_tickets
 from ticketlens.plans import analytics, feed, tickets
 from ticketlens.plans.reference_sql import with_clean
-from ticketlens.sources import output_path, read_table, read_tickets, write_partitioned
+from ticketlens.sources import output_path, read_if_written, read_table, read_tickets, write_partitioned
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
@@ -117,6 +117,22 @@ def test_infer_feed_schema_matches_brute_force(spark, sf001):
     assert got == expected
 
 
+def test_inferred_keys_differ_by_case(spark):
+    payloads = ['{"Date": 1, "date": "2024-01-01"}', '{"Date": 2.5, "o": {"A": true, "a": null}}']
+    schema = feed.infer_schema(spark, spark.createDataFrame([(p,) for p in payloads], "payload string"))
+    got = {f.name: f.dataType.simpleString() for f in schema.fields}
+    assert got == {"Date": "double", "date": "string", "o": "struct<A:boolean,a:string>"}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_only_a_missing_table_reads_as_none(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    assert read_if_written(spark, str(tmp_path)) is None
+    (tmp_path / "broken.parquet").write_text("no Parquet file")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_if_written(spark, str(tmp_path))
+
+
 def test_month_partitions_rewrite_only_present_months(spark, sf0001):
     clean = clean_tickets(read_tickets(spark, sf0001)).withColumn("month", F.date_format("date", "yyyy-MM"))
     path = output_path(spark, "month_rewrite_test")

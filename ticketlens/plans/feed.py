@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketlens.operators import feed as feed_ops
 from ticketlens.plans.reference_sql import FEED_FIELDS, FEED_GOOD, with_feed
-from ticketlens.sources import output_path, read_table
+from ticketlens.sources import output_path, read_if_written, read_table
 
 _LINE_KEY = feed_ops.LINE_KEY
 
@@ -17,20 +16,13 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticket_feed")
 
 
-def _read_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path).select(*_LINE_KEY)
-    except AnalysisException:
-        return None
-
-
 def append_new_lines(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
     """Append ``rows`` to the Parquet table at ``table_path``, skipping file
     lines (file_name, line_no) the table already holds, so a rerun on the
     same input adds nothing. The anti-join reads only the key columns."""
-    known = _read_keys(spark, table_path)
-    if known is not None:
-        rows = rows.join(known, _LINE_KEY, "left_anti")
+    table = read_if_written(spark, table_path)
+    if table is not None:
+        rows = rows.join(table.select(*_LINE_KEY), _LINE_KEY, "left_anti")
     rows.write.mode("append").parquet(table_path)
 
 
@@ -87,10 +79,13 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_schema(spark: SparkSession, feed: DataFrame) -> StructType:
     """Infer the raw ticket schema from object payloads with Spark's JSON
     reader, a distributed pass whose per-partition schemas merge. The
-    payload lines are first written to a new folder under the shared folder."""
+    payload lines are first written to a new folder under the shared folder.
+    JSON keys differ by case, so a session of its own reads them that way."""
     path = output_path(spark, "feed_payload_text")
     feed_ops.object_payload_lines(feed).write.text(path)
-    return spark.read.option("mode", "PERMISSIVE").json(path).schema
+    by_case = spark.newSession()
+    by_case.conf.set("spark.sql.caseSensitive", "true")
+    return by_case.read.option("mode", "PERMISSIVE").json(path).schema
 
 
 def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Readers and writers for ticket tables."""
 
-from ticketlens.sources.tables import read_table, read_tickets, json_scan
+from ticketlens.sources.tables import read_if_written, read_table, read_tickets, json_scan
 from ticketlens.sources.sinks import (
     output_path,
     shared_dir,
@@ -9,6 +9,7 @@ from ticketlens.sources.sinks import (
 )
 
 __all__ = [
+    "read_if_written",
     "read_table",
     "read_tickets",
     "json_scan",
