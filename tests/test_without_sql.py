@@ -107,7 +107,7 @@ def _ddl(t):
 
 
 def test_infer_feed_schema_matches_brute_force(spark, sf001):
-    payloads = [r[0] for r in feed_ops.object_payload_lines(read_table(spark, sf001, "ticket_feed")).collect()]
+    payloads = [r[0] for r in feed_ops.object_payloads(read_table(spark, sf001, "ticket_feed")).collect()]
     top: dict = {}
     for p in payloads:
         for k, v in json.loads(p).items():

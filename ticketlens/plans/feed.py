@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,14 +80,14 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_schema(spark: SparkSession, feed: DataFrame) -> StructType:
     """Infer the raw ticket schema from object payloads with Spark's JSON
-    reader, a distributed pass whose per-partition schemas merge. The
-    payload lines are first written to a new folder under the shared folder.
-    JSON keys differ by case, so a session of its own reads them that way."""
-    path = output_path(spark, "feed_payload_text")
-    feed_ops.object_payload_lines(feed).write.text(path)
+    reader, a distributed pass whose per-partition schemas merge. JSON keys
+    differ by case, so a session of its own reads them that way."""
     by_case = spark.newSession()
     by_case.conf.set("spark.sql.caseSensitive", "true")
-    return by_case.read.option("mode", "PERMISSIVE").json(path).schema
+    # The reader takes a dataset of strings, which Python offers only as an RDD.
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    payloads = getattr(feed_ops.object_payloads(feed)._jdf, "as")(strings)
+    return StructType.fromJson(json.loads(by_case._jsparkSession.read().json(payloads).schema().json()))
 
 
 def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

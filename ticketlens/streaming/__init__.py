@@ -1,9 +1,6 @@
 """Structured Streaming jobs over landed feed files."""
 
-from ticketlens.streaming.feed import (
-    FeedStreams,
-    feed_stream,
-    read_latest,
-)
+from ticketlens.streaming.feed import FeedStreams, feed_stream
+from ticketlens.streaming.results import keep_latest, read_latest
 
-__all__ = ["FeedStreams", "feed_stream", "read_latest"]
+__all__ = ["FeedStreams", "feed_stream", "keep_latest", "read_latest"]
