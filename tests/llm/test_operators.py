@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +209,24 @@ def test_vector_links_match_all_pairs(spark):
     linked = (unit @ unit.T >= 0.98) & (np.arange(80)[:, None] % 2 == np.arange(80) % 2)
     assert sum(got.values()) >= 0.95 * (linked.sum() - 80) and got[900] == got[901] == got[902] == 0
     assert all(got[i] <= linked[i].sum() - 1 for i in range(80))
+
+
+def test_vector_codes_estimate_without_bias_and_decide_most_pairs():
+    """Planted pairs of all similarities: none at the threshold is missed, few far below it are left to compute."""
+    random = np.random.default_rng(5)
+    base = random.standard_normal((1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    across = random.standard_normal(base.shape)
+    across -= (across * base).sum(axis=1, keepdims=True) * base
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = np.repeat([0.981, 0.75, 0.3], 500)[:, None]
+    points = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * across])
+    batch = pa.record_batch({"vec_id": np.arange(3000), "label_hash": np.zeros(3000, np.int64), "embedding": points.tolist()})
+    [coded] = vectors._encode(iter([batch]))
+    table = pa.Table.from_batches([coded]).append_column("right", pa.array(np.zeros(3000, np.int32)))
+    found = set()
+    for band in range(vectors.BANDS):
+        block = table.append_column("band", pa.array(np.full(3000, band, np.int32)))
+        found |= {(int(a), int(b)) for x, y in vectors._near_pairs(block) for a, b in zip(x, y)}
+    hits = np.array([(i, i + 1500) in found for i in range(1500)]).reshape(3, 500).mean(axis=1)
+    assert hits[0] > 0.98 and hits[1] < 0.1 and hits[2] == 0

@@ -1,16 +1,19 @@
 """Linking embeddings of nearly the same direction.
 
-Each vector is turned by random rotations and reduced to the signs of its
-coordinates, one bit each. Runs of these bits name the cells in which vectors
-meet. In a cell, a vector's bits and a stored correction factor give an
-unbiased estimate of its inner product with another vector and a bound on the
-estimate's error; only pairs that may reach the threshold within that bound
-are computed exactly.
+Each vector is turned by several random rotations and reduced to the signs of
+its coordinates, one bit each. Runs of these bits name the cells in which
+vectors meet. The bits of a rotation, turned back and scaled by a stored
+correction factor, stand for the vector; since two vectors are compared by
+different rotations, their errors are independent and the product is an
+unbiased estimate of the inner product. Cells are first searched by codes alone.
+Only vectors with a pair that may reach the threshold within the estimate's
+error are then fetched and computed exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,16 @@ BANDS, BAND_BITS = 16, 16
 CONFIDENCE = 5.0
 #: Vectors of a cell that one task compares with each other.
 TILE = 2000
+#: Vectors compared with a whole block at a time, which bounds memory.
+STRIP = 250
 
 
+@cache
 def _rotations(size: int) -> np.ndarray:
-    """Random directions in rows, in sets that are orthogonal to each other."""
+    """Random rotations, two or more: rotation, direction, coordinate."""
     random = np.random.default_rng(size)
-    sets = -(-BANDS * BAND_BITS // size)
-    return np.concatenate([np.linalg.qr(random.standard_normal((size, size)))[0] for _ in range(sets)])
+    count = max(2, -(-BANDS * BAND_BITS // size))
+    return np.stack([np.linalg.qr(random.standard_normal((size, size)))[0] for _ in range(count)])
 
 
 def _unit(vectors: list[np.ndarray]) -> np.ndarray:
@@ -52,10 +58,10 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(v) for v in vectors])
         for size in np.unique(sizes).tolist():
             rows = np.flatnonzero(sizes == size)
-            turned = _unit([vectors[i] for i in rows]) @ _rotations(size).T
+            turned = _unit([vectors[i] for i in rows]) @ _rotations(size).reshape(-1, size).T
             bits = turned > 0
-            # The inner product of the vector and its own code.
-            factor = np.abs(turned[:, :size]).sum(axis=1) / np.sqrt(size)
+            # The inner products of the vector and its own codes.
+            factors = np.abs(turned).reshape(len(rows), -1, size).sum(axis=2) / np.sqrt(size)
             bands = bits[:, : BANDS * BAND_BITS].reshape(len(rows), BANDS, BAND_BITS) @ weights
             band = np.arange(BANDS, dtype=np.uint64) << np.uint64(BAND_BITS)
             cells = w.mix(w.mix(bands + band) + w.mix(labels[rows].view(np.uint64) + np.uint64(size))[:, None])
@@ -63,44 +69,77 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids[rows]),
-                    pa.array([c.tobytes() for c in np.packbits(bits[:, :size], axis=1)], pa.binary()),
-                    pa.array(factor),
+                    pa.array(np.full(len(rows), size, np.int32)),
+                    pa.array([c.tobytes() for c in np.packbits(bits, axis=1)], pa.binary()),
+                    pa.array([f.tobytes() for f in factors.astype(np.float32)], pa.binary()),
                     pa.ListArray.from_arrays(offsets, pa.array(cells.reshape(-1).view(np.int64))),
                 ],
-                names=["vec_id", "code", "factor", "cells"],
+                names=["vec_id", "size", "code", "factors", "cells"],
             )
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Links within blocks; a pair counts in the first cell that it shares."""
+def _near_pairs(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of a block whose codes allow the threshold. A pair counts
+    in the first band of bits that it shares, and if the block joins two tiles,
+    only between them, as pairs within a tile belong to another block."""
+    size, count = block.column("size")[0].as_py(), block.num_rows
+    rotations = _rotations(size).astype(np.float32)
+    packed = np.frombuffer(b"".join(block.column("code").to_pylist()), np.uint8).reshape(count, -1)
+    bits = np.unpackbits(packed, axis=1, count=len(rotations) * size)
+    factors = np.frombuffer(b"".join(block.column("factors").to_pylist()), np.float32).reshape(count, -1)
+    signs = (2 * bits.reshape(count, -1, size).astype(np.float32) - 1) / (np.sqrt(size) * factors[:, :, None])
+    one, two = (np.einsum("nrd,rdk->nk", signs[:, i::2], rotations[i::2], optimize=True) / signs[:, i::2].shape[1] for i in (0, 1))
+    # Variance of a code's error in any direction across the vector.
+    spread = (1 / factors.astype(np.float64) ** 2 - 1).clip(0).mean(axis=1) / max(size - 1, 1) / (len(rotations) // 2)
+    bands = np.packbits(bits[:, : BANDS * BAND_BITS], axis=1).view(np.uint16)
+    band, right = block.column("band")[0].as_py(), block.column("right").to_numpy()
+    joins_tiles = right.any()
+    for low in range(0, count, STRIP):
+        here = slice(low, low + STRIP)
+        estimate = (one[here] @ two.T + two[here] @ one.T) / 2
+        # Errors lie across their vectors, so near the threshold little of them counts.
+        a, b = spread[here, None], spread[None]
+        error = CONFIDENCE * np.sqrt(((1 - THRESHOLD**2) * (a + b) + size * a * b) / 2)
+        maybe = np.triu(estimate + error >= THRESHOLD, low + 1)
+        if joins_tiles:
+            maybe &= right[here, None] != right[None]
+        a, b = np.nonzero(maybe)
+        a += low
+        mine = np.argmax(bands[a] == bands[b], axis=1) == band
+        yield a[mine], b[mine]
+
+
+def _blocks(table: pa.Table) -> Iterator[pa.Table]:
     table = table.take(pa.array(np.argsort(table.column("block").to_numpy(), kind="stable")))
-    blocks, cell = table.column("block").to_numpy(), table.column("cell").to_numpy()
-    ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-    right, factor = table.column("right").to_numpy(), table.column("factor").to_numpy()
-    cells = table.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-    vectors, codes = table.column("embedding").to_pylist(), table.column("code").to_pylist()
-    heads = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
+    blocks = table.column("block").to_numpy()
+    starts = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
+    for low, high in zip(starts, np.append(starts[1:], len(blocks))):
+        yield table.slice(low, high - low)
+
+
+def _undecided(table: pa.Table) -> pa.Table:
+    """The vectors of each block that have a pair to compute exactly."""
+    found = []
+    for block in _blocks(table):
+        needed = np.zeros(block.num_rows, bool)
+        for a, b in _near_pairs(block):
+            needed[a] = needed[b] = True
+        found.append(block.filter(pa.array(needed)).select(["block", "band", "right", "vec_id"]))
+    return pa.concat_tables(found)
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Exact links within blocks."""
     found = [(np.zeros(0, np.int64),) * 3]
-    for low, high in zip(heads, np.append(heads[1:], len(blocks))):
-        here = slice(low, high)
-        units = _unit(vectors[here])
-        size = units.shape[1]
-        bits = np.unpackbits(np.frombuffer(b"".join(codes[here]), np.uint8).reshape(high - low, -1), axis=1)[:, :size]
-        turned = units @ _rotations_of(size)[:size].T
-        own = factor[here, None]
-        estimate = ((2.0 * bits - 1) @ turned.T) / (np.sqrt(size) * own)
-        error = CONFIDENCE * np.sqrt(np.maximum(1 - own**2, 0) / own**2 / max(size - 1, 1))
-        maybe = np.triu(estimate + error >= THRESHOLD, 1)
-        if right[here].any():  # two tiles: pairs within a tile belong to another block
-            maybe &= right[here, None] != right[None, here]
-        a, b = np.nonzero(maybe)
-        first = np.argmax(cells[here][a] == cells[here][b], axis=1)
-        mine = cells[here][a, first] == cell[low]
-        a, b = a[mine], b[mine]
-        close = np.einsum("ij,ij->i", units[a], units[b]) >= THRESHOLD
-        a, b = a[close] + low, b[close] + low
-        found.append((ids[a], ids[b], copies[b]))
-        found.append((ids[b], ids[a], copies[a]))
+    for block in _blocks(table):
+        ids, copies = block.column("vec_id").to_numpy(), block.column("copies").to_numpy()
+        units = _unit(block.column("embedding").to_pylist())
+        for a, b in _near_pairs(block):
+            if len(a):
+                close = (units[a[0] : a[-1] + 1] @ units.T)[a - a[0], b] >= THRESHOLD
+                a, b = a[close], b[close]
+                found.append((ids[a], ids[b], copies[b]))
+                found.append((ids[b], ids[a], copies[a]))
     node, other, links = map(np.concatenate, zip(*found))
     # Per vector: how many it is linked to, and one link per neighbour's part.
     nodes, at = np.unique(node, return_inverse=True)
@@ -114,15 +153,6 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": label, "links": np.bincount(at, links, len(nodes)).astype(np.int64)})
 
 
-_known: dict[int, np.ndarray] = {}
-
-
-def _rotations_of(size: int) -> np.ndarray:
-    if size not in _known:
-        _known[size] = _rotations(size)
-    return _known[size]
-
-
 def link_vectors(table: DataFrame) -> DataFrame:
     """One row ``(vec_id, n_links, component_id, kept)`` per vector.
 
@@ -151,11 +181,11 @@ def link_vectors(table: DataFrame) -> DataFrame:
     )
     coded = stored(
         distinct.select("vec_id", "label_hash", "embedding").mapInArrow(
-            _encode, "vec_id long, code binary, factor double, cells array<long>"
+            _encode, "vec_id long, size int, code binary, factors binary, cells array<long>"
         ),
         "vector-codes",
     )
-    met = coded.select("vec_id", F.explode("cells").alias("cell"))
+    met = coded.select("vec_id", F.posexplode("cells").alias("band", "cell"))
     shared = stored(
         met.groupBy(F.col("cell").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vector-cells"
     )
@@ -166,16 +196,18 @@ def link_vectors(table: DataFrame) -> DataFrame:
     )
     blocks = (
         met.join(shared, F.col("cell") == F.col("of"))
-        .select("vec_id", "cell", F.inline(F.transform(F.sequence(F.lit(0), tiles - 1), block)))
+        .select("vec_id", "band", F.inline(F.transform(F.sequence(F.lit(0), tiles - 1), block)))
     )
     blocks = stored(blocks, "vector-blocks")
-    tasks = blocks.count() // 10_000 + 1
+    codes = coded.drop("cells")
+    dealt = lambda rows, count: rows.groupBy(F.pmod(F.xxhash64("block"), F.lit(count // 10_000 + 1)))
+    undecided = stored(
+        dealt(blocks.join(codes, "vec_id"), blocks.count()).applyInArrow(_undecided, "block long, band int, right int, vec_id long"),
+        "undecided-vectors",
+    )
+    exact = undecided.join(codes, "vec_id").join(distinct.select("vec_id", "copies", "embedding"), "vec_id")
     compared = stored(
-        blocks.join(coded, "vec_id")
-        .join(distinct.select("vec_id", "copies", "embedding"), "vec_id")
-        .groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)))
-        .applyInArrow(_compare, "node long, root long, links long"),
-        "vector-links",
+        dealt(exact, undecided.count()).applyInArrow(_compare, "node long, root long, links long"), "vector-links"
     )
     component = connected_components(compared, "node", "root").withColumnRenamed("node", "vec_id")
     links = compared.groupBy(F.col("node").alias("vec_id")).agg(F.sum("links").alias("links"))
