@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on small made-up rows."""
 
+import gzip
 import hashlib
 import os
 import re
@@ -230,3 +231,25 @@ def test_vector_codes_estimate_without_bias_and_decide_most_pairs():
         found |= {(int(a), int(b)) for x, y in vectors._near_pairs(block) for a, b in zip(x, y)}
     hits = np.array([(i, i + 1500) in found for i in range(1500)]).reshape(3, 500).mean(axis=1)
     assert hits[0] > 0.98 and hits[1] < 0.1 and hits[2] == 0
+
+
+@pytest.mark.parametrize("damage", ["cut off", "wrong byte", "wrong checksum"])
+def test_whole_records_of_a_damaged_gzip_member_are_kept(damage):
+    """Archives compressed as one member, deliberately damaged, with a sound member behind."""
+    random = np.random.default_rng(7)
+    make = lambda i: warc.make_record(f"urn:page:{i}", None, random.bytes(3000), None, "2024-01-01T00:00:00Z")
+    member, after = gzip.compress(b"".join(map(make, range(60)))), gzip.compress(make(99))
+    middle = len(member) // 2
+    damaged = {
+        "cut off": member[:middle],
+        "wrong byte": member[:middle] + bytes([member[middle] ^ 255]) + member[middle + 1 :],
+        "wrong checksum": member[:-8] + bytes(8),
+    }[damage]
+    found = list(warc.salvage(damaged + after))
+    ids = [headers["warc-record-id"] for _, _, wrong, headers, _ in found if not wrong]
+    assert ids[:28] == [f"<urn:page:{i}>" for i in range(28)] and ids[-1] == "<urn:page:99>"
+    assert len(ids) == {"cut off": len(ids), "wrong byte": 60, "wrong checksum": 61}[damage]
+    # Members and gaps cover every byte once.
+    covered = sorted({(start, length) for start, length, *_ in found})
+    assert sum(length for _, length in covered) == len(damaged + after)
+    assert [r for r in warc.salvage(damaged) if r[2]]

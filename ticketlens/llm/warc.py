@@ -14,6 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 
@@ -105,17 +106,33 @@ def write_archives(
     return path
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int] | None:
-    """Content of the gzip member at ``start`` and the offset after it; None
-    if the member is damaged or cut off."""
+def _inflate(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """Content of the gzip member at ``start``, the offset after it, and True.
+    If the member is damaged or cut off, what can be read before that, the
+    offset of the damage, and False."""
     stream, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not stream.eof and at < len(data):
-            parts.append(stream.decompress(data[at : at + 65536]))
-            at += 65536
-    except zlib.error:
-        return None
-    return (b"".join(parts), min(at, len(data)) - len(stream.unused_data)) if stream.eof else None
+    while not stream.eof and at < len(data):
+        before, chunk = stream.copy(), data[at : at + 65536]
+        try:
+            parts.append(stream.decompress(chunk))
+        except zlib.error:
+            with suppress(zlib.error):
+                while True:
+                    parts.append(before.decompress(data[at : at + 1]))
+                    at += 1
+            return b"".join(parts), at, False
+        at += 65536
+    return b"".join(parts), min(at, len(data)) - len(stream.unused_data), stream.eof
+
+
+def _compressed_end(data: bytes, start: int, damage: int, size: int) -> int:
+    """Where the first ``size`` bytes end that a member holds before its damage."""
+    stream, at = zlib.decompressobj(31), start
+    while size:
+        chunk = data[at : min(at + 65536, damage)]
+        size -= len(stream.decompress(chunk, size))
+        at += len(chunk) - len(stream.unconsumed_tail)
+    return at
 
 
 def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int, str | None] | str:
@@ -147,21 +164,26 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
     (None for records), headers and block.
 
     At a damaged place the search goes on at the next gzip member that can be
-    read, or at the next version line; the bytes between are a gap. A record
+    read, or at the next version line; the bytes between are a gap. A damaged
+    member still gives its whole records; the gap begins after the last. A record
     whose digest differs is a gap of its own. Offsets of records in a gzip
     member are those of the member."""
     at, gap, why = 0, None, ""
     while at < len(data):
         if data.startswith(_MAGIC, at):
-            member = _inflate(data, at)
-            if member:
+            content, end, whole = _inflate(data, at)
+            size = len(content)
+            if not whole:
+                size = max((start + length for start, length, wrong, *_ in _plain(content, 0, size) if not wrong), default=0)
+                end = _compressed_end(data, at, end, size) if size else at
+            if whole or size:
                 if gap is not None:
                     yield gap, at - gap, why, {}, b""
                     gap = None
-                content, end = member
-                for _, _, wrong, headers, block in _plain(content, 0, len(content)):
+                for _, _, wrong, headers, block in _plain(content[:size], 0, size):
                     yield at, end - at, wrong, headers, block
                 at = end
+            if whole:
                 continue
             problem = "gzip member cannot be read"
         elif _VERSION.match(data, at) and not isinstance(record := _parse(data, at), str):
