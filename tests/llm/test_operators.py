@@ -154,11 +154,14 @@ def test_license_texts_and_headers_are_found(spark):
     wrapped = lambda text, mark: "\n".join(f"{mark} {' '.join(text.split()[k : k + 7])}" for k in range(0, len(text.split()), 7))
     # Made-up holders of rights.
     notice = "Copyright (c) 2020, Jo Example and Example Works\nAll rights reserved.\n\n"
-    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
     rows = [(f"{n}/LICENSE", notice + stored_text(n), n) for n in names] + [(f"{n}/src/a.py", "x = 1", n) for n in names]
     rows += [(f"h/{n}.py", f"{wrapped(t, '#')}\n\nimport os\n", n) for n, t in licenses.HEADERS.items()]
     rows += [(f"h/{n}.c", f"/*\n{wrapped(t, ' *')}\n */\nint x;\n", n) for n, t in licenses.HEADERS.items()]
     rows += [("own/LICENSE", notice, "proprietary"), ("none/a.py", "# Reads the files of a folder.\nx = 1", None)]
+    for given in ["LICENSE-MIT", "COPYING.LESSER", "licence.rst", "LICENSE-APACHE-2.0.txt"]:
+        rows += [(f"names/{given}/{given}", stored_text("MIT"), "MIT"), (f"names/{given}/a.py", "x = 1", "MIT")]
+    rows += [("code/license-checker.js", stored_text("ISC"), None), ("code/license.py", "x = 1", None)]
     got = licenses.file_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
     assert {r.path: r.license for r in got} == {path: name for path, _, name in rows}
 

@@ -56,6 +56,8 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "LGPL-2.1": _GNU_HEADER.format(name=_LGPL, version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name=_LGPL, version="3"),
     "AGPL-3.0": _GNU_HEADER.format(name=_AGPL, version="3"),
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
 }
 # What the Affero licence adds to the text of the GPL.
 _NETWORK_CLAUSE = """Remote Network Interaction. If you modify the Program, your modified version must prominently offer
@@ -66,7 +68,8 @@ _COPYRIGHT = r"(?im)^[^a-z\n]*copyright\s+(?:\(c\)|©|[0-9]{4})[^\n]*$"
 # The first line that is neither blank nor a comment.
 _CODE_LINE = r"(?m)^(?![ \t]*(?:#|//|--|;|%|/\*|\*|\r?$))."
 MIN_COSINE = 0.8
-LICENSE_FILES = ["license", "licence", "copying", "license.txt", "license.md"]
+#: Names of licence files, such as LICENSE-MIT, COPYING.LESSER or license.txt, in lower case.
+LICENSE_FILE = r"^(un)?(licen[cs]es?|copying)([-_][a-z0-9+_-]+(\.[0-9]+)*|\.lesser)?(\.(txt|md|rst))?$"
 
 
 def _terms(text: Column) -> Column:
@@ -108,7 +111,7 @@ def _weights(spark: SparkSession) -> tuple[DataFrame, float]:
 
 
 def _is_license_file(path: Column) -> Column:
-    return F.lower(F.substring_index(path, "/", -1)).isin(LICENSE_FILES)
+    return F.lower(F.substring_index(path, "/", -1)).rlike(LICENSE_FILE)
 
 
 def _opening_comment(text: Column) -> Column:
